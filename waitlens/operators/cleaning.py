@@ -17,6 +17,7 @@ from ..config import DEFAULT, Params
 from ..functions.calendar import fiscal_year_start, period_sort_key, quarter_number
 from ..functions.text import has_fraction, is_plain_number, strip_unicode
 from ..schema import FACT_COLUMNS, RAW_COLUMNS, RAW_COUNTS, RAW_LABELS, RAW_PERCENTILES
+from ..sqlref import FACT as FACT_SQL
 
 
 def trimmed_label(col: Column | str) -> Column:
@@ -147,3 +148,7 @@ def clean_fact(raw: DataFrame, params: Params = DEFAULT, keep_source: bool = Fal
     df = flag_disruption(df, params.disruption_years)
     df = flag_provisional(df, params.provisional_year)
     return df.select(*tag, *FACT_COLUMNS)
+
+
+# DuckDB statement of the fact rows of the current release (for tests).
+CLEAN_FACT_SQL = FACT_SQL

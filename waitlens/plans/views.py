@@ -25,6 +25,11 @@ from ..operators import joins as J
 from ..operators import windows as W
 from ..schema import PERIOD
 from ..session import ensure_checkpoint_dir
+from ..sqlref import FACT as _FACT
+from ..sqlref import PERIOD as _P
+from ..sqlref import half as _half
+from ..sqlref import rnd as _rnd
+from ..sqlref import tenths as _t
 
 VIEW_NAMES = (
     "covid_recovery",
@@ -345,3 +350,130 @@ def presented_positions(view_name: str, df: DataFrame) -> DataFrame:
         .withColumn("position", (F.col("_offset") + F.col("_local") + 1).cast("long"))
         .drop("_mid", "_part", "_local", "_offset")
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over the raw tables (for tests).
+
+COVID_RECOVERY_SQL = f"""
+WITH fact AS ({_FACT}),
+q AS (SELECT {_P}, CAST(SUM(waiting) AS BIGINT) AS total_waiting, CAST(SUM(completed) AS BIGINT) AS total_completed
+      FROM fact GROUP BY ALL),
+b AS (SELECT SUM(total_waiting) AS bws, COUNT(total_waiting) AS bwn, SUM(total_completed) AS bcs, COUNT(total_completed) AS bcn
+      FROM q WHERE fiscal_year_start = 2018)
+SELECT {_P}, total_waiting, total_completed,
+       {_rnd('total_completed * 100', 'total_waiting + total_completed', 1)} AS completion_rate_pct,
+       CAST({_half('bws', 'bwn')} AS DOUBLE) AS baseline_avg_waiting_2018_19,
+       CAST({_half('bcs', 'bcn')} AS DOUBLE) AS baseline_avg_completed_2018_19,
+       CASE WHEN bwn > 0 THEN {_rnd('(bwn * total_waiting - bws) * 100', 'bws', 1)} END AS waiting_vs_baseline_pct
+FROM q, b
+"""
+
+_REPORTABLE = "NOT percentile_suppressed AND procedure_group <> 'All Other Procedures'"
+_SUMS = (
+    f"CAST(SUM(waiting) AS BIGINT) AS total_waiting, CAST(SUM(completed) AS BIGINT) AS total_completed, "
+    f"SUM(CAST({_t('percentile_comp_50th')} AS HUGEINT) * completed) AS num50, "
+    f"SUM(CAST({_t('percentile_comp_90th')} AS HUGEINT) * completed) AS num90, SUM(completed) AS w"
+)
+
+REGIONAL_WAIT_TIMES_SQL = f"""
+WITH fact AS ({_FACT}),
+r AS (SELECT health_authority, {_P}, {_SUMS} FROM fact WHERE {_REPORTABLE} GROUP BY ALL),
+p AS (SELECT period_sort_key, SUM(num50) AS pn50, SUM(num90) AS pn90, SUM(w) AS pw FROM r GROUP BY period_sort_key),
+x AS (SELECT r.*, {_half('num50', 'w')} AS a50, {_half('num90', 'w')} AS a90, {_half('pn50', 'pw')} AS v50, {_half('pn90', 'pw')} AS v90
+      FROM r JOIN p USING (period_sort_key))
+SELECT health_authority, {_P}, total_completed, total_waiting,
+       a50 / 10.0 AS weighted_avg_p50, a90 / 10.0 AS weighted_avg_p90,
+       {_half('a50', '7')} / 10.0 AS weighted_avg_p50_weeks, {_half('a90', '7')} / 10.0 AS weighted_avg_p90_weeks,
+       v50 / 10.0 AS provincial_p50, v90 / 10.0 AS provincial_p90,
+       {_half('v50', '7')} / 10.0 AS provincial_p50_weeks, {_half('v90', '7')} / 10.0 AS provincial_p90_weeks,
+       (a50 - v50) / 10.0 AS gap_vs_provincial_p50_days, (a90 - v90) / 10.0 AS gap_vs_provincial_p90_days
+FROM x
+"""
+
+PROCEDURE_VOLUME_TRENDS_SQL = f"""
+WITH fact AS ({_FACT}),
+a AS (SELECT procedure_group, fiscal_year, fiscal_year_start,
+             MAX(CAST(covid_flag AS INTEGER)) AS covid_flag, MAX(CAST(provisional_flag AS INTEGER)) AS provisional_flag,
+             CAST(SUM(waiting) AS BIGINT) AS annual_waiting, CAST(SUM(completed) AS BIGINT) AS annual_completed
+      FROM fact WHERE procedure_group <> 'All Other Procedures' GROUP BY 1, 2, 3),
+c AS (SELECT a.*, p.annual_waiting AS waiting_5yr_ago, p.annual_completed AS completed_5yr_ago,
+             a.annual_waiting - p.annual_waiting AS waiting_5yr_change_abs,
+             CASE WHEN p.annual_waiting > 0 THEN {_rnd('(a.annual_waiting - p.annual_waiting) * 100', 'p.annual_waiting', 1)} END
+               AS waiting_5yr_change_pct
+      FROM a LEFT JOIN a p ON a.procedure_group = p.procedure_group AND a.fiscal_year_start = p.fiscal_year_start + 5)
+SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY fiscal_year_start ORDER BY annual_waiting DESC NULLS LAST, procedure_group)
+               AS BIGINT) AS rank_by_waiting
+FROM c
+"""
+
+_BUCKETS = f"""
+v AS (SELECT procedure_group, CAST(SUM(waiting) AS BIGINT) AS total_waiting FROM fact
+      WHERE fiscal_year_start = 2023 AND procedure_group <> 'All Other Procedures' GROUP BY 1),
+b AS (SELECT procedure_group, total_waiting,
+             CAST(NTILE(4) OVER (ORDER BY total_waiting ASC NULLS LAST, procedure_group) AS INTEGER) AS volume_bucket FROM v)
+"""
+
+VOLUME_BUCKETS_SQL = f"WITH fact AS ({_FACT}), {_BUCKETS} SELECT * FROM b"
+
+_PROC_AUTH = f"""
+g AS (SELECT procedure_group, health_authority, {_P}, {_SUMS} FROM fact WHERE {_REPORTABLE} GROUP BY ALL),
+gm AS (SELECT *, {_half('num50', 'w')} AS a50, {_half('num90', 'w')} AS a90 FROM g)
+"""
+
+BENCHMARK_COMPLIANCE_SQL = f"""
+WITH fact AS ({_FACT}), {_BUCKETS}, {_PROC_AUTH}
+SELECT procedure_group, health_authority, {_P}, total_waiting, total_completed,
+       a50 / 10.0 AS weighted_avg_p50, a90 / 10.0 AS weighted_avg_p90,
+       182 AS p50_threshold_days, 364 AS p90_threshold_days,
+       a50 <= 1820 AS p50_compliant, a90 <= 3640 AS p90_compliant,
+       CASE WHEN a50 IS NULL OR a90 IS NULL THEN NULL ELSE a50 <= 1820 AND a90 <= 3640 END AS fully_compliant
+FROM gm WHERE procedure_group IN (SELECT procedure_group FROM b WHERE volume_bucket = 4)
+"""
+
+PROCEDURE_AUTHORITY_WAIT_TIMES_SQL = f"""
+WITH fact AS ({_FACT}), {_PROC_AUTH}
+SELECT procedure_group, health_authority, period_sort_key, total_waiting, total_completed,
+       a50 / 10.0 AS weighted_avg_p50, a90 / 10.0 AS weighted_avg_p90
+FROM gm
+"""
+
+_HOSP = f"""
+h AS (SELECT hospital_name, health_authority, procedure_group, {_P}, {_SUMS} FROM fact WHERE {_REPORTABLE} GROUP BY ALL),
+hm AS (SELECT *, {_half('num50', 'w')} AS h50, {_half('num90', 'w')} AS h90 FROM h),
+s AS (SELECT procedure_group, period_sort_key, COUNT(*) AS n, SUM(h50) AS s50, SUM(h50 * h50) AS q50,
+             COUNT(h90) AS n90, SUM(h90) AS s90, SUM(h90 * h90) AS q90
+      FROM hm WHERE h50 IS NOT NULL GROUP BY 1, 2)
+"""
+
+HOSPITAL_OUTLIERS_SQL = f"""
+WITH fact AS ({_FACT}), {_HOSP},
+j AS (SELECT hm.*, s.n, s.s50, s.q50, s.n90, s.s90,
+             CASE WHEN s.n > 1 AND s.n * s.q50 - s.s50 * s.s50 > 0 AND hm.h50 IS NOT NULL THEN
+               round(CAST(s.n * hm.h50 - s.s50 AS DOUBLE)
+                     / (s.n * sqrt(CAST(s.n * s.q50 - s.s50 * s.s50 AS DOUBLE) / (s.n * (s.n - 1)))) * 100) / 100 END AS z
+      FROM hm LEFT JOIN s USING (procedure_group, period_sort_key))
+SELECT hospital_name, health_authority, procedure_group, {_P}, total_waiting, total_completed,
+       h50 / 10.0 AS hospital_p50, h90 / 10.0 AS hospital_p90,
+       {_half('s50', 'n')} / 10.0 AS provincial_avg_p50,
+       CASE WHEN n > 1 THEN round(sqrt(CAST(n * q50 - s50 * s50 AS DOUBLE) / (n * (n - 1)))) / 10.0 END AS provincial_std_p50,
+       {_half('s90', 'n90')} / 10.0 AS provincial_avg_p90,
+       CAST(n AS BIGINT) AS reporting_hospital_count,
+       CASE WHEN h50 IS NOT NULL THEN {_rnd('(n * h50 - s50) * 100', 's50', 1)} END AS deviation_from_avg_pct,
+       z + 0.0 AS z_score_p50,
+       abs(z) > 2.0 AS outlier_flag,
+       CASE WHEN z IS NULL THEN NULL WHEN z > 2.0 THEN 'high' WHEN z < -2.0 THEN 'low' ELSE 'within_range' END
+         AS outlier_direction
+FROM j
+"""
+
+PEER_STATS_SQL = f"""
+WITH fact AS ({_FACT}), {_HOSP}
+SELECT procedure_group, period_sort_key,
+       s50 / (10.0 * n) AS avg_p50,
+       CASE WHEN n > 1 THEN sqrt(greatest(CAST(n * q50 - s50 * s50 AS DOUBLE), 0) / (n * (n - 1.0))) / 10.0 END AS std_p50,
+       CASE WHEN n90 > 0 THEN s90 / (10.0 * n90) END AS avg_p90,
+       CASE WHEN n90 > 1 THEN sqrt(greatest(CAST(n90 * q90 - s90 * s90 AS DOUBLE), 0) / (n90 * (n90 - 1.0))) / 10.0 END AS std_p90,
+       CAST(n AS BIGINT) AS hospital_count
+FROM s
+"""
