@@ -280,3 +280,94 @@ def merge_release_into_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = fact_store(spark, tables_dir, "merged_fact_table")
     store.replace(rf.loaded_facts(), {"note": "previous load"})
     return JB.merge_release(spark, store, rf.fact(), _release_meta(rf))
+
+
+# -- workbook and streaming jobs --------------------------------------------
+def refresh_from_workbooks(spark: SparkSession, workbook_dir: str, tables_dir: str) -> DataFrame:
+    """Refresh the stored table from the workbook(s) in ``workbook_dir``."""
+    from .sources.workbook import read_workbooks
+
+    raw = read_workbooks(spark, workbook_dir)
+    store = fact_store(spark, tables_dir, "fact_from_workbook")
+    export = csv_export(spark, tables_dir, "fact_from_workbook_csv")
+    return JB.refresh(spark, raw, store, export, DEFAULT, {"note": "workbook refresh"}).stored
+
+
+class StopRequested(RuntimeError):
+    """Raised by a refresh hook to stop a run part-way."""
+
+
+def refresh_restart_after_stop(spark: SparkSession, tables_dir: str, stop_at: str = "exported") -> DataFrame:
+    """Stop a refresh after one of its stages, then rerun it to completion.
+
+    Returns the stored rows after the rerun; the stopped attempt left no
+    committed snapshot, so it contributes nothing.
+    """
+    rf = _rf(spark, tables_dir)
+    store = fact_store(spark, tables_dir, "restartable_fact_table")
+    export = csv_export(spark, tables_dir, "restartable_fact_table_csv")
+
+    def stop(stage: str) -> None:
+        if stage == stop_at:
+            raise StopRequested(stage)
+
+    try:
+        JB.refresh(spark, rf.rows(), store, export, DEFAULT, _release_meta(rf), hook=stop)
+    except StopRequested:
+        pass
+    return JB.refresh(spark, rf.rows(), store, export, DEFAULT, _release_meta(rf)).stored
+
+
+def _stream_root(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    from .session import ensure_checkpoint_dir
+    from .sources.store import new_id
+
+    run = new_id()
+    ckpt = f"{ensure_checkpoint_dir(spark).rstrip('/')}/waitlens/{name}-{run}"
+    return f"{output_root(spark, tables_dir)}/{name}-{run}", ckpt
+
+
+def stream_release_ingest(spark: SparkSession, landing: str, tables_dir: str) -> DataFrame:
+    from .streaming import releases as S
+
+    out, ckpt = _stream_root(spark, tables_dir, "stream_ingest")
+    store = SnapshotTable(spark, f"{out}/fact")
+    S.ingest_releases(spark, S.release_stream(spark, landing), _rf(spark, tables_dir).files, store, ckpt)
+    return store.read()
+
+
+def stream_recovery_view(spark: SparkSession, landing: str, tables_dir: str) -> DataFrame:
+    from .streaming import releases as S
+
+    out, ckpt = _stream_root(spark, tables_dir, "stream_recovery")
+    store = SnapshotTable(spark, f"{out}/fact")
+    results = VersionedFolder(spark, f"{out}/recovery")
+    S.recovery_view(spark, S.release_stream(spark, landing), _rf(spark, tables_dir).files, store, results, ckpt)
+    return S.latest_recovery(spark, results)
+
+
+def stream_anomaly_alerts(spark: SparkSession, landing: str, tables_dir: str) -> DataFrame:
+    from .streaming import releases as S
+
+    out, ckpt = _stream_root(spark, tables_dir, "stream_alerts")
+    state = VersionedFolder(spark, f"{out}/state")
+    alerts = VersionedFolder(spark, f"{out}/alerts", prefix="file=")
+    S.anomaly_alerts(spark, S.release_stream(spark, landing), _rf(spark, tables_dir).files, state, alerts, ckpt)
+    return S.read_alerts(spark, alerts)
+
+
+def stream_quarantine_bad_rows(spark: SparkSession, landing: str, tables_dir: str) -> DataFrame:
+    from .streaming import releases as S
+
+    out, ckpt = _stream_root(spark, tables_dir, "stream_quarantine")
+    S.quarantine_stream(spark, S.release_stream(spark, landing), f"{out}/quarantine", ckpt)
+    return S.read_quarantine(spark, f"{out}/quarantine")
+
+
+def stream_release_profile(spark: SparkSession, landing: str, tables_dir: str) -> DataFrame:
+    from .streaming import releases as S
+
+    out, ckpt = _stream_root(spark, tables_dir, "stream_profile")
+    results = VersionedFolder(spark, f"{out}/profile")
+    S.release_profile_stream(spark, S.release_stream(spark, landing), results, ckpt)
+    return S.latest_profile(spark, results)
