@@ -17,7 +17,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_EDGES = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain set, for Spark's native btrim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: ASCII digits with an optional sign and an optional
 # fraction ("12", "-3", "37.0", "17.899999999999999", ".5").
@@ -25,9 +30,13 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def strip_unicode(col: Column | str) -> Column:
-    """Remove white space, Unicode spaces included, from both ends."""
+    """Remove white space, Unicode spaces included, from both ends.
+
+    Spark's ``btrim`` with an explicit character set works on code points
+    natively, several times faster than an anchored regular expression.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGES, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def is_plain_number(col: Column | str) -> Column:

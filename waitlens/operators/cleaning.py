@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
 from ..functions.calendar import fiscal_year_start, period_sort_key, quarter_number
-from ..functions.text import has_fraction, is_plain_number, strip_unicode
+from ..functions.text import PLAIN_NUMBER, has_fraction, is_plain_number, strip_unicode
 from ..schema import FACT_COLUMNS, RAW_COLUMNS, RAW_COUNTS, RAW_LABELS, RAW_PERCENTILES
 from ..sqlref import FACT as FACT_SQL
 
@@ -123,26 +123,56 @@ def check_raw_columns(df: DataFrame) -> None:
         raise ValueError(f"raw release lacks columns {missing}; found {df.columns}")
 
 
+def _count_from_stripped(s: Column, name: str) -> Column:
+    plain = F.coalesce(s.rlike(PLAIN_NUMBER), F.lit(False))
+    fraction = F.regexp_extract(s, r"\.([0-9]*)$", 1).rlike("[1-9]")
+    whole = F.regexp_extract(s, r"^[+-]?[0-9]*", 0)
+    value = F.when(whole.rlike("[0-9]"), whole.cast("long")).otherwise(F.lit(0).cast("long"))
+    return (
+        F.when(~plain, F.lit(None).cast("long"))
+        .when(fraction, F.raise_error(F.concat(F.lit(f"fractional {name}: "), s)).cast("long"))
+        .otherwise(value)
+    )
+
+
+def _percentile_from_stripped(s: Column) -> Column:
+    plain = F.coalesce(s.rlike(PLAIN_NUMBER), F.lit(False))
+    return F.when(plain, F.rint(s.cast("double") * 10.0) / 10.0)
+
+
 def clean_fact(raw: DataFrame, params: Params = DEFAULT, keep_source: bool = False) -> DataFrame:
     """Raw sheet rows -> the sixteen-column fact table, one row per detail row.
 
     Repeated rows stay repeated; the natural key is not enforced.  With
     ``keep_source`` the ``source_file`` tag is kept as a first column, so
     several releases can be cleaned in one pass and compared by file.
+
+    Each raw cell is stripped exactly once (a projection of its own, which
+    the optimizer keeps because the stripped value is used several times);
+    the rollup filter runs on the stripped labels before any cast that can
+    fail.
     """
     check_raw_columns(raw)
     tag = ["source_file"] if keep_source else []
-    df = raw.select(*tag, *RAW_COLUMNS)
-    df = trim_text(df)
-    df = df.filter(
-        (F.col("HOSPITAL_NAME") != params.hospital_sentinel)
-        & (F.col("PROCEDURE_GROUP") != params.procedure_sentinel)
-        & (F.col("HEALTH_AUTHORITY") != params.authority_sentinel)
+    stripped = raw.select(
+        *tag,
+        *[trimmed_label(c).alias(c.lower()) for c in RAW_LABELS],
+        *[strip_unicode(F.col(c).cast("string")).alias(f"_{c.lower()}") for c in RAW_COUNTS + RAW_PERCENTILES],
+    )
+    detail = stripped.filter(
+        (F.col("hospital_name") != params.hospital_sentinel)
+        & (F.col("procedure_group") != params.procedure_sentinel)
+        & (F.col("health_authority") != params.authority_sentinel)
+    )
+    typed = detail.select(
+        *tag,
+        *[c.lower() for c in RAW_LABELS],
+        _count_from_stripped(F.col("_waiting"), "waiting").alias("waiting"),
+        _count_from_stripped(F.col("_completed"), "completed").alias("completed"),
+        _percentile_from_stripped(F.col("_percentile_comp_50th")).alias("percentile_comp_50th"),
+        _percentile_from_stripped(F.col("_percentile_comp_90th")).alias("percentile_comp_90th"),
     )
-    df = coerce_counts(df)
-    df = coerce_percentiles(df)
-    df = lowercase_columns(df)
-    df = flag_suppressed(df)
+    df = flag_suppressed(typed)
     df = flag_anomalous(df)
     df = add_period_keys(df)
     df = flag_disruption(df, params.disruption_years)

@@ -24,7 +24,7 @@ from ..operators import filters as FL
 from ..operators import joins as J
 from ..operators import windows as W
 from ..schema import PERIOD
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, materialize
 from ..sqlref import FACT as _FACT
 from ..sqlref import PERIOD as _P
 from ..sqlref import half as _half
@@ -118,11 +118,22 @@ def regional_wait_times(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
 
 def procedure_volume_trends(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Yearly totals per procedure against five years earlier, ranked per year."""
+    """Yearly totals per procedure against five years earlier, ranked per year.
+
+    The earlier year is found with a range frame over the procedure × year
+    aggregate (``fiscal_year_start - offset`` exactly), so a missing year
+    gives NULL rather than the row before it, and the fact rows are read
+    once.  The window is partitioned by procedure over at most one row per
+    fiscal year.
+    """
     annual = A.annual_totals(FL.exclude_residual(fact, params))
     off = params.comparison_offset
-    cmp_ = J.attach_prior_year(
-        annual, "procedure_group", "fiscal_year_start", off, ("annual_waiting", "annual_completed"), "_prior"
+    earlier = Window.partitionBy("procedure_group").orderBy("fiscal_year_start").rangeBetween(-off, -off)
+    cmp_ = annual.withColumns(
+        {
+            "annual_waiting_prior": F.sum("annual_waiting").over(earlier),
+            "annual_completed_prior": F.sum("annual_completed").over(earlier),
+        }
     )
     cmp_ = cmp_.select(
         "procedure_group",
@@ -158,9 +169,27 @@ def _procedure_authority(rows: DataFrame) -> DataFrame:
 
 
 def benchmark_compliance(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Weighted waits of the high-volume procedures against the two targets."""
-    rows = J.restrict_to_groups(FL.reportable_rows(fact, params), high_volume_groups(fact, params), "procedure_group")
-    g = _procedure_authority(rows)
+    """Weighted waits of the high-volume procedures against the two targets.
+
+    One aggregate at procedure × authority × quarter × suppressed grain
+    serves both the volume ranking (all rows of the ranking year) and the
+    output (reportable rows); it is materialized once and read twice.
+    """
+    named = FL.exclude_residual(fact, params)
+    g = named.groupBy("procedure_group", "health_authority", *PERIOD, "percentile_suppressed").agg(
+        *A.totals(), *A.weighted_sums()
+    )
+    g = materialize(g)
+    vol = (
+        g.filter(F.col("fiscal_year_start") == F.lit(int(params.ranking_year)))
+        .groupBy("procedure_group")
+        .agg(F.sum("total_waiting").alias("total_waiting"))
+    )
+    high = W.volume_buckets(vol, "total_waiting", params.volume_buckets, "procedure_group").filter(
+        F.col("volume_bucket") == F.lit(params.kept_bucket)
+    )
+    rows = J.restrict_to_groups(g.filter(~F.col("percentile_suppressed")), high, "procedure_group")
+    g = A.with_weighted_means(rows)
     p50d, p90d = params.p50_target_days, params.p90_target_days
     return g.select(
         "procedure_group",
@@ -214,7 +243,7 @@ def hospital_outliers(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
     rounded square root is fixed with an integer test.  The steps are
     separate projections so that each generated method stays small.
     """
-    hs = hospital_summary(fact, params)
+    hs = materialize(hospital_summary(fact, params))
     stats = A.peer_moments(hs)
     s = J.attach_dimension_stats(hs, stats, ("procedure_group", "period_sort_key"))
     n = F.col("_n")

@@ -56,3 +56,21 @@ def workspace(spark: SparkSession) -> str:
     if value:
         return value.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/waitlens"
+
+
+def materialize(df):
+    """Compute ``df`` once for several consumers in one plan.
+
+    With a shared checkpoint folder the rows are written there (a reliable
+    checkpoint, which also cuts the lineage, so a lost executor does not
+    recompute the upstream stages); without one they are persisted in
+    memory and on local disk.
+    """
+    from pyspark import StorageLevel
+
+    folder = checkpoint_dir(df.sparkSession)
+    if folder:
+        if not df.sparkSession.sparkContext.getCheckpointDir():
+            df.sparkSession.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

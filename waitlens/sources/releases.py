@@ -78,6 +78,25 @@ def rows_of(raw: DataFrame, file_name: str) -> DataFrame:
     return raw.filter(F.col(SOURCE_FILE) == F.lit(file_name))
 
 
+SPREAD_KEYS = ("HOSPITAL_NAME", "FISCAL_YEAR", "QUARTER", "PROCEDURE_GROUP")
+
+
+def spread(df: DataFrame, keys=SPREAD_KEYS) -> DataFrame:
+    """Hash-spread a narrow input over the cluster's task slots.
+
+    A release file is stored as one Parquet row group, so the scan of one
+    small file is a single task.  When the scan has fewer splits than the
+    cluster has slots, the rows are hash-partitioned (deterministically, by
+    labels) so cleaning and the partial aggregates run on every core.  A
+    large input already has more splits than slots and is left alone: no
+    extra shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *[F.col(k) for k in keys if k in df.columns])
+
+
 class ReleaseFolder:
     """The release tables of one folder, with the current and prior releases resolved."""
 
@@ -116,7 +135,7 @@ class ReleaseFolder:
 
     def rows(self, file_name: str | None = None) -> DataFrame:
         """Raw rows of one file, by default the current release."""
-        return rows_of(self.raw, file_name or self.current)
+        return spread(rows_of(self.raw, file_name or self.current))
 
     def fact(self, file_name: str | None = None) -> DataFrame:
         """clean_fact of one file, by default the current release."""
@@ -126,4 +145,4 @@ class ReleaseFolder:
         return self.fact(self.prior)
 
     def loaded_facts(self) -> DataFrame:
-        return read_loaded_facts(self.spark, self.folder)
+        return spread(read_loaded_facts(self.spark, self.folder), ("hospital_name", "fiscal_year", "quarter"))
