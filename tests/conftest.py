@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -71,6 +72,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, bool) or v is None:
         return v
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, int):
         return int(v)
     if isinstance(v, float):

@@ -29,14 +29,20 @@ WHITESPACE_CHARS = (
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+_WS_LIST = list(WHITESPACE_CHARS)
+
+
 def strip_unicode(col: Column | str) -> Column:
     """Remove white space, Unicode spaces included, from both ends.
 
     Spark's ``btrim`` with an explicit character set works on code points
-    natively, several times faster than an anchored regular expression.
+    natively.  Most labels need no trimming, so the first and last
+    characters are tested first and ``btrim`` (which copies the string)
+    runs only when one of them is white space.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c, F.lit(WHITESPACE_CHARS))
+    edge = F.left(c, F.lit(1)).isin(_WS_LIST) | F.right(c, F.lit(1)).isin(_WS_LIST)
+    return F.when(edge, F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
 
 
 def is_plain_number(col: Column | str) -> Column:

@@ -14,6 +14,7 @@ from ..config import DEFAULT, Params
 from ..functions.rounding import ratio_rounded
 from ..functions.text import is_plain_number, plain_number_value, strip_unicode
 from ..operators.cleaning import is_rollup
+from .. import sqlref as SQ
 from ..schema import RAW_COLUMNS, RAW_LABELS, RAW_MEASURES, SOURCE_FILE
 
 
@@ -231,3 +232,104 @@ def release_profile_report(raw: DataFrame, params: Params = DEFAULT) -> DataFram
     one = raw.groupBy(SOURCE_FILE).agg(*[v.alias(k) for k, v in metrics.items()])
     structs = [F.struct(F.lit(k).alias("metric"), F.col(k).cast("long").alias("value")) for k in metrics]
     return one.select(SOURCE_FILE, F.explode(F.array(*structs)).alias("_m")).select(SOURCE_FILE, "_m.*")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over the raw tables (for tests).
+_ROWS = f"SELECT * FROM release_rows WHERE source_file = {SQ.CURRENT_FILE}"
+_SHAPE_NAMES = ", ".join(RAW_COLUMNS)
+
+PROFILE_SHAPE_SQL = f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS row_count, CAST(9 AS INTEGER) AS column_count, '{_SHAPE_NAMES}' AS column_names
+FROM ({_ROWS}) r
+"""
+
+PROFILE_NULLS_SQL = "WITH r AS (" + _ROWS + ") " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_count, "
+    f"{SQ.rnd(f'count_if({c} IS NULL) * 100', 'COUNT(*)', 2)} AS null_rate_pct FROM r"
+    for c in RAW_COLUMNS
+)
+
+PROFILE_NUMERIC_SQL = "WITH r AS (" + _ROWS + ") " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(COUNT(v) AS BIGINT) AS non_null, MIN(v) AS min_value, MAX(v) AS max_value, "
+    f"AVG(v) AS mean_value, quantile_cont(v, 0.5) AS median_value, CAST(count_if(v < 0) AS BIGINT) AS negatives "
+    f"FROM (SELECT {SQ.num(c)} AS v FROM r)"
+    for c in RAW_MEASURES
+)
+
+_P50_MISSING = f"NOT {SQ.is_num('PERCENTILE_COMP_50TH')}"
+_P90_MISSING = f"NOT {SQ.is_num('PERCENTILE_COMP_90TH')}"
+
+NULL_ALIGNMENT_SQL = f"""
+SELECT CAST(count_if({_P50_MISSING} AND {_P90_MISSING}) AS BIGINT) AS both_missing,
+       CAST(count_if({_P50_MISSING} AND NOT {_P90_MISSING}) AS BIGINT) AS only_p50_missing,
+       CAST(count_if(NOT {_P50_MISSING} AND {_P90_MISSING}) AS BIGINT) AS only_p90_missing,
+       CAST(count_if(NOT {_P50_MISSING} AND NOT {_P90_MISSING}) AS BIGINT) AS neither_missing
+FROM ({_ROWS}) r
+"""
+
+_ANOM = f"(coalesce({SQ.num('COMPLETED')}, 0) > 0 AND {_P50_MISSING})"
+
+ANOMALY_COUNT_SQL = f"""
+SELECT CAST(count_if({_ANOM}) AS BIGINT) AS anomalous_rows,
+       CAST(count_if({_ANOM} AND NOT {SQ.is_rollup_sql()}) AS BIGINT) AS anomalous_detail_rows
+FROM ({_ROWS}) r
+"""
+
+SENTINEL_COUNTS_SQL = f"""
+WITH r AS ({_ROWS})
+SELECT 'HOSPITAL_NAME' AS column_name, 'All Facilities' AS sentinel,
+       CAST(count_if({SQ.trim('HOSPITAL_NAME')} = 'All Facilities') AS BIGINT) AS row_count FROM r
+UNION ALL SELECT 'PROCEDURE_GROUP', 'All Procedures', CAST(count_if({SQ.trim('PROCEDURE_GROUP')} = 'All Procedures') AS BIGINT) FROM r
+UNION ALL SELECT 'HEALTH_AUTHORITY', 'All Health Authorities',
+       CAST(count_if({SQ.trim('HEALTH_AUTHORITY')} = 'All Health Authorities') AS BIGINT) FROM r
+UNION ALL SELECT 'ANY', NULL, CAST(count_if({SQ.is_rollup_sql()}) AS BIGINT) FROM r
+"""
+
+_ZERO = f"({SQ.num('WAITING')} = 0 AND {SQ.num('COMPLETED')} = 0)"
+
+ZERO_ACTIVITY_COUNT_SQL = f"""
+SELECT CAST(count_if(coalesce({_ZERO}, false)) AS BIGINT) AS zero_activity_rows,
+       CAST(count_if(coalesce({_ZERO}, false) AND NOT {SQ.is_rollup_sql()}) AS BIGINT) AS zero_activity_detail_rows
+FROM ({_ROWS}) r
+"""
+
+YEAR_COVERAGE_SQL = f"""
+SELECT CAST(COUNT(DISTINCT y) AS BIGINT) AS year_count, MIN(y) AS first_year, MAX(y) AS last_year
+FROM (SELECT {SQ.trim('FISCAL_YEAR')} AS y FROM ({_ROWS}) r)
+"""
+
+CATEGORY_COVERAGE_SQL = "WITH r AS (" + _ROWS + ") " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(COUNT(*) AS BIGINT) AS distinct_count, list(v ORDER BY v)[1:10] AS first_values "
+    f"FROM (SELECT DISTINCT {SQ.trim(c)} AS v FROM r WHERE {c} IS NOT NULL)"
+    for c in RAW_LABELS
+)
+
+_SUPP = """
+SELECT {key}, CAST(COUNT(*) AS BIGINT) AS rows, CAST(count_if(percentile_suppressed) AS BIGINT) AS suppressed_rows,
+       count_if(percentile_suppressed) / COUNT(*) AS suppression_rate,
+       CAST(quantile_cont(CASE WHEN percentile_suppressed THEN completed END, 0.5) AS DOUBLE) AS median_completed_suppressed,
+       CAST(MIN(CASE WHEN NOT percentile_suppressed THEN completed END) AS BIGINT) AS min_completed_reported
+FROM fact GROUP BY {key}
+"""
+SUPPRESSION_BY_YEAR_SQL = f"WITH fact AS ({SQ.FACT}) " + _SUPP.format(key="fiscal_year_start")
+SUPPRESSION_BY_AUTHORITY_SQL = f"WITH fact AS ({SQ.FACT}) " + _SUPP.format(key="health_authority")
+
+_PROFILE_METRICS = {
+    "rows": "COUNT(*)",
+    "rollup_rows": f"count_if({SQ.is_rollup_sql()})",
+    "null_p50": "count_if(PERCENTILE_COMP_50TH IS NULL)",
+    "missing_p50": f"count_if({_P50_MISSING})",
+    "masked_waiting": f"count_if(WAITING IS NOT NULL AND NOT {SQ.is_num('WAITING')})",
+    "masked_completed": f"count_if(COMPLETED IS NOT NULL AND NOT {SQ.is_num('COMPLETED')})",
+    "anomalous_rows": f"count_if({_ANOM})",
+    "zero_activity_rows": f"count_if(coalesce({_ZERO}, false))",
+    "fiscal_years": f"COUNT(DISTINCT {SQ.trim('FISCAL_YEAR')})",
+    "authorities": f"COUNT(DISTINCT {SQ.trim('HEALTH_AUTHORITY')})",
+    "hospitals": f"COUNT(DISTINCT {SQ.trim('HOSPITAL_NAME')})",
+    "procedures": f"COUNT(DISTINCT {SQ.trim('PROCEDURE_GROUP')})",
+}
+RELEASE_PROFILE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT source_file, '{m}' AS metric, CAST({e} AS BIGINT) AS value FROM release_rows GROUP BY source_file"
+    for m, e in _PROFILE_METRICS.items()
+)

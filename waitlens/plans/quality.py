@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import sqlref as SQ
 from ..config import DEFAULT, Params
 from ..functions.calendar import is_valid_quarter_label, is_valid_year_label
 from ..functions.text import begins_with_all, has_fraction, strip_unicode
@@ -226,3 +227,70 @@ def validate_load(fact: DataFrame, stored: DataFrame, params: Params = DEFAULT)
         for k, e, st in checks
     ]
     return one.select(F.explode(F.array(*structs)).alias("_m")).select("_m.*")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over the raw tables (for tests).
+_KEY = ", ".join(NATURAL_KEY)
+_ALL = ", ".join(FACT_COLUMNS)
+
+DUPLICATE_KEYS_SQL = f"""
+WITH fact AS ({SQ.FACT}),
+r AS (SELECT {_ALL}, COUNT(*) AS c FROM fact GROUP BY ALL)
+SELECT {_KEY}, CAST(SUM(c) AS BIGINT) AS row_count, CAST(COUNT(*) AS BIGINT) AS distinct_rows
+FROM r GROUP BY ALL HAVING SUM(c) > 1
+"""
+
+ANOMALOUS_ROWS_SQL = f"""
+SELECT {_KEY}, period_sort_key, completed, percentile_comp_50th FROM ({SQ.FACT}) WHERE anomalous_percentile
+"""
+
+ANOMALY_DIFF_SQL = f"""
+WITH n AS (SELECT {_KEY}, completed FROM ({SQ.FACT}) WHERE anomalous_percentile),
+o AS (SELECT {_KEY}, completed FROM loaded_facts WHERE anomalous_percentile)
+SELECT *, 'added' AS change FROM (SELECT * FROM n EXCEPT ALL SELECT * FROM o)
+UNION ALL
+SELECT *, 'resolved' AS change FROM (SELECT * FROM o EXCEPT ALL SELECT * FROM n)
+"""
+
+
+def _metrics_sql(src: str, name: str) -> str:
+    return f"""
+SELECT '{name}' AS side, CAST(COUNT(*) AS DOUBLE) AS rows_,
+       count_if(percentile_suppressed) * 100.0 / COUNT(*) AS p50_null_rate_pct,
+       CAST(count_if(anomalous_percentile) AS DOUBLE) AS anomalous_rows,
+       CAST((SELECT SUM(waiting) FROM ({src}) x WHERE x.period_sort_key = (SELECT MAX(period_sort_key) FROM ({src}) y))
+            AS DOUBLE) AS latest_quarter_waiting
+FROM ({src}) s"""
+
+
+def _compare_sql(prior_src: str) -> str:
+    return f"""
+WITH p AS ({_metrics_sql(prior_src, 'prior')}), n AS ({_metrics_sql(SQ.FACT, 'new')})
+SELECT 'rows' AS metric, p.rows_ AS prior_value, n.rows_ AS new_value, n.rows_ - p.rows_ AS delta FROM p, n
+UNION ALL SELECT 'p50_null_rate_pct', p.p50_null_rate_pct, n.p50_null_rate_pct, n.p50_null_rate_pct - p.p50_null_rate_pct FROM p, n
+UNION ALL SELECT 'anomalous_rows', p.anomalous_rows, n.anomalous_rows, n.anomalous_rows - p.anomalous_rows FROM p, n
+UNION ALL SELECT 'latest_quarter_waiting', p.latest_quarter_waiting, n.latest_quarter_waiting,
+                 n.latest_quarter_waiting - p.latest_quarter_waiting FROM p, n
+"""
+
+
+COMPARE_RELEASES_SQL = _compare_sql(SQ.PRIOR_FACT)
+COMPARE_WITH_LOADED_TABLE_SQL = _compare_sql("SELECT * FROM loaded_facts")
+
+
+def _labels_sql(file_expr: str) -> str:
+    return " UNION ".join(
+        f"SELECT '{c}' AS column_name, {SQ.trim(c)} AS value FROM release_rows WHERE source_file = {file_expr} AND {c} IS NOT NULL"
+        for c in ("HEALTH_AUTHORITY", "HOSPITAL_NAME", "PROCEDURE_GROUP")
+    )
+
+
+DIMENSION_DRIFT_SQL = f"""
+WITH o AS ({_labels_sql(SQ.PRIOR_FILE)}), n AS ({_labels_sql(SQ.CURRENT_FILE)})
+SELECT column_name, value, 'added' AS change, starts_with(value, 'All ') AS all_label
+FROM (SELECT * FROM n EXCEPT SELECT * FROM o)
+UNION ALL
+SELECT column_name, value, 'removed' AS change, starts_with(value, 'All ') AS all_label
+FROM (SELECT * FROM o EXCEPT SELECT * FROM n)
+"""

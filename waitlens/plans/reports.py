@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import sqlref as SQ
 from ..config import DEFAULT, Params
 from ..functions.measures import tenths
 from ..functions.rounding import DEC, half_away_div
@@ -246,3 +247,99 @@ def reclassified_procedure_candidates(fact: DataFrame, params: Params = DEFAULT)
         .join(same, "first_year_start", "left")
         .select("procedure_group", "first_year_start", "first_year_waiting", "residual_waiting_before", "residual_waiting_first")
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over the raw tables (for tests).
+_T50 = SQ.tenths("percentile_comp_50th")
+_T90 = SQ.tenths("percentile_comp_90th")
+
+HEADLINE_KPIS_SQL = f"""
+WITH fact AS ({SQ.FACT}),
+s AS (SELECT SUM(waiting) AS w, SUM(completed) AS c, SUM({_T50}) AS s50, COUNT(percentile_comp_50th) AS n50,
+             SUM({_T90}) AS s90, COUNT(percentile_comp_90th) AS n90 FROM fact)
+SELECT CAST(w AS BIGINT) AS total_waiting, CAST(c AS BIGINT) AS total_completed,
+       CAST({SQ.half('s50 * 10', 'n50')} AS DOUBLE) / 100 AS overall_p50,
+       CAST({SQ.half('s90 * 10', 'n90')} AS DOUBLE) / 100 AS overall_p90,
+       CASE WHEN n50 > 0 AND n90 > 0 THEN CAST({SQ.half('s90 * n50 * 100', 's50 * n90')} AS DOUBLE) / 100 END AS p90_to_p50_ratio
+FROM s
+"""
+
+AUTHORITY_LOAD_SQL = f"""
+WITH fact AS ({SQ.FACT})
+SELECT health_authority, AVG(waiting) AS avg_waiting, AVG(completed) AS avg_completed FROM fact GROUP BY 1
+"""
+
+BACKLOG_TREND_SQL = f"""
+WITH fact AS ({SQ.FACT}),
+y AS (SELECT fiscal_year, fiscal_year_start, CAST(SUM(waiting) AS BIGINT) AS total_waiting,
+             CAST(SUM(completed) AS BIGINT) AS total_completed, bool_or(covid_flag) AS covid_flag,
+             bool_or(provisional_flag) AS provisional_flag FROM fact GROUP BY 1, 2)
+SELECT fiscal_year, fiscal_year_start, total_waiting, total_completed, total_waiting - total_completed AS gap,
+       covid_flag, provisional_flag FROM y
+"""
+
+RECOVERY_SERIES_SQL = f"""
+WITH fact AS ({SQ.FACT}),
+q AS (SELECT period_sort_key, fiscal_year, quarter, CAST(SUM(waiting) AS BIGINT) AS total_waiting,
+             CAST(SUM(completed) AS BIGINT) AS total_completed FROM fact GROUP BY 1, 2, 3)
+SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY period_sort_key) AS BIGINT) AS position FROM q
+"""
+
+_FINALS = "IN (SELECT file_name FROM release_files WHERE status = 'final')"
+
+RECOVERY_VINTAGES_SQL = f"""
+WITH fact AS ({SQ.fact_sql(_FINALS, keep_source=True)})
+SELECT f.source_file, r.published_at, f.period_sort_key, CAST(SUM(waiting) AS BIGINT) AS total_waiting,
+       CAST(SUM(completed) AS BIGINT) AS total_completed
+FROM fact f JOIN release_files r ON r.file_name = f.source_file
+GROUP BY 1, 2, 3
+"""
+
+REVISION_IMPACT_BY_PERIOD_SQL = f"""
+WITH p AS (SELECT period_sort_key, CAST(SUM(waiting) AS BIGINT) AS w, CAST(SUM(completed) AS BIGINT) AS c
+           FROM ({SQ.PRIOR_FACT}) GROUP BY 1),
+n AS (SELECT period_sort_key, CAST(SUM(waiting) AS BIGINT) AS w, CAST(SUM(completed) AS BIGINT) AS c
+      FROM ({SQ.FACT}) GROUP BY 1)
+SELECT coalesce(n.period_sort_key, p.period_sort_key) AS period_sort_key,
+       p.w AS prior_total_waiting, n.w AS new_total_waiting, n.w - p.w AS waiting_change,
+       p.c AS prior_total_completed, n.c AS new_total_completed, n.c - p.c AS completed_change
+FROM p FULL OUTER JOIN n ON p.period_sort_key = n.period_sort_key
+"""
+
+_KEY = "fiscal_year, quarter, health_authority, hospital_name, procedure_group"
+
+RELEASE_ROW_CHANGES_SQL = f"""
+WITH o AS (SELECT {_KEY}, COUNT(*) AS n, MAX(waiting) AS w, MAX(completed) AS c, MAX(percentile_comp_50th) AS p50,
+                  MAX(percentile_comp_90th) AS p90 FROM ({SQ.PRIOR_FACT}) GROUP BY ALL),
+n AS (SELECT {_KEY}, COUNT(*) AS n, MAX(waiting) AS w, MAX(completed) AS c, MAX(percentile_comp_50th) AS p50,
+             MAX(percentile_comp_90th) AS p90 FROM ({SQ.FACT}) GROUP BY ALL),
+j AS (SELECT coalesce(n.fiscal_year, o.fiscal_year) AS fiscal_year, coalesce(n.quarter, o.quarter) AS quarter,
+             coalesce(n.health_authority, o.health_authority) AS health_authority,
+             coalesce(n.hospital_name, o.hospital_name) AS hospital_name,
+             coalesce(n.procedure_group, o.procedure_group) AS procedure_group,
+             o.n AS on_, n.n AS nn, o.w AS old_waiting, n.w AS new_waiting, o.c AS old_completed, n.c AS new_completed,
+             o.p50 AS old_p50, n.p50 AS new_p50, o.p90 AS old_p90, n.p90 AS new_p90
+      FROM o FULL OUTER JOIN n USING ({_KEY}))
+SELECT {_KEY},
+       CASE WHEN on_ IS NULL THEN 'added' WHEN nn IS NULL THEN 'removed' ELSE 'revised' END AS change,
+       old_waiting, new_waiting, old_completed, new_completed, old_p50, new_p50, old_p90, new_p90
+FROM j
+WHERE coalesce(on_, 0) <= 1 AND coalesce(nn, 0) <= 1
+  AND (on_ IS NULL OR nn IS NULL OR old_waiting IS DISTINCT FROM new_waiting OR old_completed IS DISTINCT FROM new_completed
+       OR old_p50 IS DISTINCT FROM new_p50 OR old_p90 IS DISTINCT FROM new_p90)
+"""
+
+RECLASSIFIED_PROCEDURE_CANDIDATES_SQL = f"""
+WITH fact AS ({SQ.FACT}),
+a AS (SELECT procedure_group, fiscal_year_start, SUM(waiting) AS w FROM fact GROUP BY 1, 2),
+f AS (SELECT procedure_group, MIN(fiscal_year_start) AS first_year_start FROM a
+      WHERE procedure_group <> 'All Other Procedures' GROUP BY 1),
+r AS (SELECT fiscal_year_start, w FROM a WHERE procedure_group = 'All Other Procedures')
+SELECT f.procedure_group, f.first_year_start, CAST(a.w AS BIGINT) AS first_year_waiting,
+       CAST(rb.w AS BIGINT) AS residual_waiting_before, CAST(rf.w AS BIGINT) AS residual_waiting_first
+FROM f JOIN a ON a.procedure_group = f.procedure_group AND a.fiscal_year_start = f.first_year_start
+LEFT JOIN r rb ON rb.fiscal_year_start = f.first_year_start - 1
+LEFT JOIN r rf ON rf.fiscal_year_start = f.first_year_start
+WHERE f.first_year_start > (SELECT MIN(fiscal_year_start) FROM fact)
+"""

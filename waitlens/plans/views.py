@@ -168,7 +168,7 @@ def _procedure_authority(rows: DataFrame) -> DataFrame:
     return A.with_weighted_means(agg)
 
 
-def benchmark_compliance(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def benchmark_compliance(fact: DataFrame, params: Params = DEFAULT, shared: bool = True) -> DataFrame:
     """Weighted waits of the high-volume procedures against the two targets.
 
     One aggregate at procedure × authority × quarter × suppressed grain
@@ -179,7 +179,7 @@ def benchmark_compliance(fact: DataFrame, params: Params = DEFAULT) -> DataFrame
     g = named.groupBy("procedure_group", "health_authority", *PERIOD, "percentile_suppressed").agg(
         *A.totals(), *A.weighted_sums()
     )
-    g = materialize(g)
+    g = materialize(g) if shared else g
     vol = (
         g.filter(F.col("fiscal_year_start") == F.lit(int(params.ranking_year)))
         .groupBy("procedure_group")
@@ -233,17 +233,22 @@ def hospital_summary(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return A.with_weighted_means(agg)
 
 
-def hospital_outliers(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def hospital_outliers(fact: DataFrame, params: Params = DEFAULT, shared: bool = True) -> DataFrame:
     """Hospitals whose weighted median lies more than k standard deviations
     from the unweighted mean of their peers (same procedure and quarter).
 
+    With ``shared`` the hospital summary, read by both the peer statistics
+    and the output, is materialized once (see :func:`waitlens.session.materialize`);
+    without it the definition stays lazy, as for a registered SQL view.
+
     Peer statistics are exact moments of integer tenths, so the mean, the
     standard deviation and the z-score are rounded on their exact values:
     z² = (n·h − Σt)²·n(n−1) / (n²·(nΣt² − (Σt)²)) is rational, and its
     rounded square root is fixed with an integer test.  The steps are
     separate projections so that each generated method stays small.
     """
-    hs = materialize(hospital_summary(fact, params))
+    hs = hospital_summary(fact, params)
+    hs = materialize(hs) if shared else hs
     stats = A.peer_moments(hs)
     s = J.attach_dimension_stats(hs, stats, ("procedure_group", "period_sort_key"))
     n = F.col("_n")

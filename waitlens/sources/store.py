@@ -136,7 +136,11 @@ class SnapshotTable:
         """Write the rows as a new run, partitioned by year and quarter."""
         run_id = new_id()
         run_path = f"{self.data_root}/run={run_id}"
-        df.select(*self.columns).write.partitionBy("fiscal_year_start", "quarter_number").parquet(run_path)
+        # Rebalance by period: adaptive execution sizes each output file
+        # (splitting a period that holds many rows, merging small ones), so a
+        # task writes few large files instead of one file per period it saw.
+        balanced = df.select(*self.columns).hint("rebalance", "fiscal_year_start", "quarter_number")
+        balanced.write.partitionBy("fiscal_year_start", "quarter_number").parquet(run_path)
         leaves = []
         for ydir in list_dirs(self.spark, run_path):
             if not ydir.startswith("fiscal_year_start="):
