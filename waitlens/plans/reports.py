@@ -343,3 +343,125 @@ LEFT JOIN r rb ON rb.fiscal_year_start = f.first_year_start - 1
 LEFT JOIN r rf ON rf.fiscal_year_start = f.first_year_start
 WHERE f.first_year_start > (SELECT MIN(fiscal_year_start) FROM fact)
 """
+
+
+# ---------------------------------------------------------------------------
+# Further analyses of the same fact table.
+def authority_recovery(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """The recovery view per health authority: quarterly totals, completion
+    rate and waiting against the authority's own baseline-year mean.
+
+    The baseline is a window over the authority × quarter aggregate,
+    partitioned by authority (at most one row per quarter in a partition).
+    """
+    from ..functions import measures as M
+    from ..schema import PERIOD
+
+    q = fact.groupBy("health_authority", *PERIOD).agg(
+        F.sum("waiting").alias("total_waiting"), F.sum("completed").alias("total_completed")
+    )
+    per_authority = Window.partitionBy("health_authority")
+    in_base = F.col("fiscal_year_start") == F.lit(int(params.baseline_year))
+    q = q.withColumns(
+        {
+            "_bw_s": F.sum(F.when(in_base, F.col("total_waiting"))).over(per_authority),
+            "_bw_n": F.count(F.when(in_base, F.col("total_waiting"))).over(per_authority),
+        }
+    )
+    return q.select(
+        "health_authority",
+        *PERIOD,
+        "total_waiting",
+        "total_completed",
+        M.completion_rate("total_waiting", "total_completed").alias("completion_rate_pct"),
+        half_away_div("_bw_s", "_bw_n").cast("double").alias("baseline_avg_waiting"),
+        F.when(F.col("_bw_n") > 0, M.pct_vs_mean("total_waiting", "_bw_s", "_bw_n")).alias("waiting_vs_baseline_pct"),
+    )
+
+
+def procedure_wait_trends(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Yearly completed-weighted P50/P90 per named procedure, with the P50 of
+    the same procedure ``comparison_offset`` years earlier and the change in
+    days (both rounded means, so the change is exact)."""
+    from ..functions import measures as M
+    from ..operators import aggregates as A
+    from ..operators import filters as FL
+
+    rows = FL.reportable_rows(fact, params)
+    y = A.with_weighted_means(
+        rows.groupBy("procedure_group", "fiscal_year", "fiscal_year_start").agg(*A.totals(), *A.weighted_sums())
+    )
+    off = params.comparison_offset
+    earlier = Window.partitionBy("procedure_group").orderBy("fiscal_year_start").rangeBetween(-off, -off)
+    y = y.withColumn("_prior_t", F.max("_p50_t").over(earlier))
+    return y.select(
+        "procedure_group",
+        "fiscal_year",
+        "fiscal_year_start",
+        "total_completed",
+        M.from_tenths("_p50_t").alias("weighted_avg_p50"),
+        M.from_tenths("_p90_t").alias("weighted_avg_p90"),
+        M.from_tenths("_prior_t").alias(f"weighted_avg_p50_{off}yr_ago"),
+        M.gap_vs_parent("_p50_t", "_prior_t").alias(f"p50_{off}yr_change_days"),
+    )
+
+
+def persistent_outliers(outliers: DataFrame) -> DataFrame:
+    """Per hospital, authority and procedure: quarters scored, quarters
+    flagged high and low, and the longest run of consecutive scored quarters
+    flagged in the same direction.
+
+    Runs are found with a window per hospital-procedure (one row per quarter)
+    using the gaps-and-islands difference of two row numbers.
+    """
+    keys = ["hospital_name", "health_authority", "procedure_group"]
+    scored = outliers.filter(F.col("z_score_p50").isNotNull()).select(*keys, "period_sort_key", "outlier_direction")
+    by_time = Window.partitionBy(*keys).orderBy("period_sort_key")
+    by_dir = Window.partitionBy(*keys, "outlier_direction").orderBy("period_sort_key")
+    runs = scored.withColumn("_island", F.row_number().over(by_time) - F.row_number().over(by_dir))
+    run_len = (
+        runs.filter(F.col("outlier_direction") != "within_range")
+        .groupBy(*keys, "outlier_direction", "_island")
+        .agg(F.count(F.lit(1)).alias("_len"))
+        .groupBy(*keys)
+        .agg(F.max("_len").alias("longest_flagged_run"))
+    )
+    totals = scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("scored_quarters"),
+        F.count_if(F.col("outlier_direction") == "high").alias("high_quarters"),
+        F.count_if(F.col("outlier_direction") == "low").alias("low_quarters"),
+    )
+    return totals.join(run_len, keys, "left").select(
+        *keys,
+        "scored_quarters",
+        "high_quarters",
+        "low_quarters",
+        F.coalesce(F.col("longest_flagged_run"), F.lit(0)).cast("long").alias("longest_flagged_run"),
+    )
+
+
+AUTHORITY_RECOVERY_SQL = f"""
+WITH fact AS ({SQ.FACT}),
+q AS (SELECT health_authority, {SQ.PERIOD}, CAST(SUM(waiting) AS BIGINT) AS total_waiting,
+             CAST(SUM(completed) AS BIGINT) AS total_completed FROM fact GROUP BY ALL),
+b AS (SELECT health_authority, SUM(total_waiting) AS s, COUNT(total_waiting) AS n FROM q
+      WHERE fiscal_year_start = 2018 GROUP BY 1)
+SELECT q.health_authority, {", ".join("q." + c for c in SQ.PERIOD.split(", "))}, total_waiting, total_completed,
+       {SQ.rnd('total_completed * 100', 'total_waiting + total_completed', 1)} AS completion_rate_pct,
+       CAST({SQ.half('b.s', 'b.n')} AS DOUBLE) AS baseline_avg_waiting,
+       CASE WHEN b.n > 0 THEN {SQ.rnd('(b.n * total_waiting - b.s) * 100', 'b.s', 1)} END AS waiting_vs_baseline_pct
+FROM q LEFT JOIN b ON q.health_authority = b.health_authority
+"""
+
+PROCEDURE_WAIT_TRENDS_SQL = f"""
+WITH fact AS ({SQ.FACT}),
+y AS (SELECT procedure_group, fiscal_year, fiscal_year_start, CAST(SUM(completed) AS BIGINT) AS total_completed,
+             SUM(CAST({_T50} AS HUGEINT) * completed) AS n50, SUM(CAST({_T90} AS HUGEINT) * completed) AS n90,
+             SUM(completed) AS w
+      FROM fact WHERE NOT percentile_suppressed AND procedure_group <> 'All Other Procedures' GROUP BY 1, 2, 3),
+m AS (SELECT *, {SQ.half('n50', 'w')} AS a50, {SQ.half('n90', 'w')} AS a90 FROM y)
+SELECT m.procedure_group, m.fiscal_year, m.fiscal_year_start, m.total_completed,
+       m.a50 / 10.0 AS weighted_avg_p50, m.a90 / 10.0 AS weighted_avg_p90,
+       p.a50 / 10.0 AS weighted_avg_p50_5yr_ago, (m.a50 - p.a50) / 10.0 AS p50_5yr_change_days
+FROM m LEFT JOIN m p ON p.procedure_group = m.procedure_group AND p.fiscal_year_start = m.fiscal_year_start - 5
+"""

@@ -239,6 +239,18 @@ def reclassified_procedure_candidates(spark: SparkSession, tables_dir: str) -> D
     return R.reclassified_procedure_candidates(_rf(spark, tables_dir).fact())
 
 
+def authority_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.authority_recovery(_rf(spark, tables_dir).fact())
+
+
+def procedure_wait_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.procedure_wait_trends(_rf(spark, tables_dir).fact())
+
+
+def persistent_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.persistent_outliers(V.hospital_outliers(_rf(spark, tables_dir).fact()))
+
+
 # -- jobs that store --------------------------------------------------------
 def _release_meta(rf: ReleaseFolder) -> dict:
     published = dict(rf.final_files())[rf.current]
