@@ -124,13 +124,17 @@ def check_raw_columns(df: DataFrame) -> None:
 
 
 def _count_from_stripped(s: Column, name: str) -> Column:
+    """Count from trimmed text with plain string functions (no regex beyond
+    the plain-number test): the part after the point must be all zeros."""
     plain = F.coalesce(s.rlike(PLAIN_NUMBER), F.lit(False))
-    fraction = F.regexp_extract(s, r"\.([0-9]*)$", 1).rlike("[1-9]")
-    whole = F.regexp_extract(s, r"^[+-]?[0-9]*", 0)
-    value = F.when(whole.rlike("[0-9]"), whole.cast("long")).otherwise(F.lit(0).cast("long"))
+    has_point = s.contains(".")
+    fraction = F.when(has_point, F.substring_index(s, ".", -1)).otherwise(F.lit(""))
+    whole = F.when(has_point, F.substring_index(s, ".", 1)).otherwise(s)
+    no_digits = F.length(F.translate(whole, "+-", "")) == 0
+    value = F.when(no_digits, F.lit(0).cast("long")).otherwise(whole.cast("long"))
     return (
         F.when(~plain, F.lit(None).cast("long"))
-        .when(fraction, F.raise_error(F.concat(F.lit(f"fractional {name}: "), s)).cast("long"))
+        .when(F.length(F.translate(fraction, "0", "")) > 0, F.raise_error(F.concat(F.lit(f"fractional {name}: "), s)).cast("long"))
         .otherwise(value)
     )
 

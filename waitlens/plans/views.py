@@ -24,7 +24,7 @@ from ..operators import filters as FL
 from ..operators import joins as J
 from ..operators import windows as W
 from ..schema import PERIOD
-from ..session import ensure_checkpoint_dir, materialize
+from ..session import materialize
 from ..sqlref import FACT as _FACT
 from ..sqlref import PERIOD as _P
 from ..sqlref import half as _half
@@ -360,15 +360,15 @@ def with_position(view_name: str, df: DataFrame) -> DataFrame:
 def presented_positions(view_name: str, df: DataFrame) -> DataFrame:
     """Positions 1..n in presentation order without a single-task window.
 
-    The rows are sorted with a distributed range sort and checkpointed to
-    the session's checkpoint folder, which fixes their partitioning.  Each
+    The rows are sorted with a distributed range sort and materialized
+    (checkpointed to the session's checkpoint folder when one is set),
+    which fixes their partitioning.  Each
     row's partition and offset inside it come from
     ``monotonically_increasing_id``; the per-partition row counts (one
     small row per partition) give each partition's starting position.
     """
     keys = PRESENTATION_ORDER[view_name]()
-    ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*keys).checkpoint(eager=True)
+    ordered = materialize(df.orderBy(*keys))
     mid = F.monotonically_increasing_id()
     tagged = ordered.withColumn("_mid", mid)
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(

@@ -50,6 +50,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def stream_checkpoint_root(spark: SparkSession) -> str:
+    """Where streaming queries keep their checkpoints: the shared checkpoint
+    folder when the cluster names one, else a folder in the workspace."""
+    folder = checkpoint_dir(spark)
+    return (folder.rstrip("/") if folder else workspace(spark) + "/_stream_checkpoints") + "/waitlens"
+
+
 def workspace(spark: SparkSession) -> str:
     """Root folder of the stored tables and exports of this library."""
     value = spark.conf.get(WORKSPACE_CONF, None)

@@ -331,11 +331,11 @@ def refresh_restart_after_stop(spark: SparkSession, tables_dir: str, stop_at: st
 
 
 def _stream_root(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    from .session import ensure_checkpoint_dir
+    from .session import stream_checkpoint_root
     from .sources.store import new_id
 
     run = new_id()
-    ckpt = f"{ensure_checkpoint_dir(spark).rstrip('/')}/waitlens/{name}-{run}"
+    ckpt = f"{stream_checkpoint_root(spark)}/{name}-{run}"
     return f"{output_root(spark, tables_dir)}/{name}-{run}", ckpt
 
 
