@@ -8,7 +8,6 @@ import os
 import tempfile
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from waitlens.operators.cleaning import clean_fact
 from waitlens.plans import views as V

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
 from ..functions.calendar import fiscal_year_start, period_sort_key, quarter_number
-from ..functions.text import PLAIN_NUMBER, has_fraction, is_plain_number, strip_unicode
+from ..functions.text import PLAIN_NUMBER, strip_unicode
 from ..schema import FACT_COLUMNS, RAW_COLUMNS, RAW_COUNTS, RAW_LABELS, RAW_PERCENTILES
 from ..sqlref import FACT as FACT_SQL
 
@@ -56,14 +56,7 @@ def count_value(col: Column | str, name: str = "count") -> Column:
     A number with a non-zero fraction fails the job.
     """
     c = F.col(col) if isinstance(col, str) else col
-    s = strip_unicode(c.cast("string"))
-    whole = F.regexp_extract(s, r"^[+-]?[0-9]*", 0)
-    value = F.when(whole.rlike("[0-9]"), whole.cast("long")).otherwise(F.lit(0).cast("long"))
-    return (
-        F.when(~is_plain_number(c), F.lit(None).cast("long"))
-        .when(has_fraction(c), F.raise_error(F.concat(F.lit(f"fractional {name}: "), s)).cast("long"))
-        .otherwise(value)
-    )
+    return _count_from_stripped(strip_unicode(c.cast("string")), name)
 
 
 def coerce_counts(df: DataFrame, cols: Iterable[str] = RAW_COUNTS) -> DataFrame:
@@ -76,7 +69,7 @@ def percentile_value(col: Column | str) -> Column:
     'NaN', other text and NULL are NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(is_plain_number(c), F.rint(strip_unicode(c.cast("string")).cast("double") * 10.0) / 10.0)
+    return _percentile_from_stripped(strip_unicode(c.cast("string")))
 
 
 def coerce_percentiles(df: DataFrame, cols: Iterable[str] = RAW_PERCENTILES) -> DataFrame:

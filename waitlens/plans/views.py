@@ -168,6 +168,19 @@ def _procedure_authority(rows: DataFrame) -> DataFrame:
     return A.with_weighted_means(agg)
 
 
+def with_targets(df: DataFrame, p50_days: int, p90_days: int, p50: str = "_p50_t", p90: str = "_p90_t") -> DataFrame:
+    """Append the two target literals and the three compliance flags."""
+    return df.withColumns(
+        {
+            "p50_threshold_days": F.lit(int(p50_days)).cast("int"),
+            "p90_threshold_days": F.lit(int(p90_days)).cast("int"),
+            "p50_compliant": M.within_target(p50, p50_days),
+            "p90_compliant": M.within_target(p90, p90_days),
+            "fully_compliant": M.within_all_targets(p50, p90, p50_days, p90_days),
+        }
+    )
+
+
 def benchmark_compliance(fact: DataFrame, params: Params = DEFAULT, shared: bool = True) -> DataFrame:
     """Weighted waits of the high-volume procedures against the two targets.
 
@@ -189,8 +202,7 @@ def benchmark_compliance(fact: DataFrame, params: Params = DEFAULT, shared: bool
         F.col("volume_bucket") == F.lit(params.kept_bucket)
     )
     rows = J.restrict_to_groups(g.filter(~F.col("percentile_suppressed")), high, "procedure_group")
-    g = A.with_weighted_means(rows)
-    p50d, p90d = params.p50_target_days, params.p90_target_days
+    g = with_targets(A.with_weighted_means(rows), params.p50_target_days, params.p90_target_days)
     return g.select(
         "procedure_group",
         "health_authority",
@@ -199,11 +211,11 @@ def benchmark_compliance(fact: DataFrame, params: Params = DEFAULT, shared: bool
         "total_completed",
         M.from_tenths("_p50_t").alias("weighted_avg_p50"),
         M.from_tenths("_p90_t").alias("weighted_avg_p90"),
-        F.lit(int(p50d)).cast("int").alias("p50_threshold_days"),
-        F.lit(int(p90d)).cast("int").alias("p90_threshold_days"),
-        M.within_target("_p50_t", p50d).alias("p50_compliant"),
-        M.within_target("_p90_t", p90d).alias("p90_compliant"),
-        M.within_all_targets("_p50_t", "_p90_t", p50d, p90d).alias("fully_compliant"),
+        "p50_threshold_days",
+        "p90_threshold_days",
+        "p50_compliant",
+        "p90_compliant",
+        "fully_compliant",
     )
 
 
