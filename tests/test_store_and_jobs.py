@@ -148,3 +148,28 @@ def test_publish_views_counts_registered_rows(spark, root):
                                                "benchmark_compliance", "hospital_outliers")}
     for name, n in out.items():
         assert spark.sql(f"SELECT COUNT(*) FROM {name}").first()[0] == n
+
+
+def test_failure_mid_write_leaves_partial_files_unread(spark, root):
+    import glob
+    import os
+
+    store = SnapshotTable(spark, f"{root}/fact")
+    export = CsvExport(spark, f"{root}/csv")
+    JB.refresh(spark, raw_rows(spark, [{"WAITING": "1"}]), store, export)
+    before = _bag(store.read())
+    good = [{"WAITING": str(i), "HOSPITAL_NAME": f"H{i}", "FISCAL_YEAR": f"{2010 + i % 10}/{(11 + i % 10) % 100:02d}"} for i in range(400)]
+    bad_rows = good + [{"QUARTER": "Q5", "HOSPITAL_NAME": "Late"}]
+    bad = raw_rows(spark, bad_rows).repartition(8)
+    with pytest.raises(Exception):
+        JB.refresh(spark, bad, store, export)
+    assert _bag(store.read()) == before
+    written = glob.glob(f"{root}/fact/data/run=*/**/*.parquet", recursive=True)
+    assert written, "the first run's files exist"
+    fixed = raw_rows(spark, good).repartition(8)
+    JB.refresh(spark, fixed, store, export)
+    from waitlens.operators.cleaning import clean_fact
+
+    assert _bag(store.read()) == _bag(clean_fact(raw_rows(spark, good)))
+    assert len(store.versions()) == 2
+    assert all(os.path.exists(p) for _, _, p in store.leaves())
