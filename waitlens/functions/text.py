@@ -29,9 +29,6 @@ WHITESPACE_CHARS = (
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-_WS_LIST = list(WHITESPACE_CHARS)
-
-
 def strip_unicode(col: Column | str) -> Column:
     """Remove white space, Unicode spaces included, from both ends.
 
@@ -41,8 +38,9 @@ def strip_unicode(col: Column | str) -> Column:
     runs only when one of them is white space.
     """
     c = F.col(col) if isinstance(col, str) else col
-    edge = F.left(c, F.lit(1)).isin(_WS_LIST) | F.right(c, F.lit(1)).isin(_WS_LIST)
-    return F.when(edge, F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
+    ws = F.lit(WHITESPACE_CHARS)
+    edge = (F.instr(ws, F.left(c, F.lit(1))) > 0) | (F.instr(ws, F.right(c, F.lit(1))) > 0)
+    return F.when(edge, F.btrim(c, ws)).otherwise(c)
 
 
 def is_plain_number(col: Column | str) -> Column:

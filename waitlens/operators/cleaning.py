@@ -168,13 +168,18 @@ def clean_fact(raw: DataFrame, params: Params = DEFAULT, keep_source: bool = Fal
         _count_from_stripped(F.col("_completed"), "completed").alias("completed"),
         _percentile_from_stripped(F.col("_percentile_comp_50th")).alias("percentile_comp_50th"),
         _percentile_from_stripped(F.col("_percentile_comp_90th")).alias("percentile_comp_90th"),
+        fiscal_year_start("fiscal_year").alias("fiscal_year_start"),
+        quarter_number("quarter").alias("quarter_number"),
     )
-    df = flag_suppressed(typed)
-    df = flag_anomalous(df)
-    df = add_period_keys(df)
-    df = flag_disruption(df, params.disruption_years)
-    df = flag_provisional(df, params.provisional_year)
-    return df.select(*tag, *FACT_COLUMNS)
+    suppressed = F.col("percentile_comp_50th").isNull()
+    derived = {
+        "percentile_suppressed": suppressed,
+        "anomalous_percentile": suppressed & (F.coalesce(F.col("completed"), F.lit(0)) > 0),
+        "period_sort_key": period_sort_key("fiscal_year_start", "quarter_number"),
+        "covid_flag": F.col("fiscal_year_start").isin(list(params.disruption_years)),
+        "provisional_flag": F.col("fiscal_year") == F.lit(params.provisional_year),
+    }
+    return typed.select(*tag, *[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_COLUMNS])
 
 
 # DuckDB statement of the fact rows of the current release (for tests).

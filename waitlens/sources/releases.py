@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
 from ..operators.cleaning import clean_fact
-from ..schema import FACT_SCHEMA, RAW_SCHEMA, SOURCE_FILE
+from ..schema import FACT_SCHEMA, RAW_SCHEMA, RELEASE_FILES_SCHEMA, SOURCE_FILE
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,13 +33,28 @@ def read_release_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_release_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "release_files"))
+    """The register of published files, read with its declared schema."""
+    return spark.read.schema(RELEASE_FILES_SCHEMA).parquet(table_path(folder, "release_files"))
 
 
 def read_loaded_facts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(table_path(folder, "loaded_facts"))
 
 
+_REGISTER_CACHE: dict[tuple, list[tuple[str, object]]] = {}
+
+
+def _file_stamp(spark: SparkSession, path: str) -> tuple | None:
+    """(length, modification time) of a file or folder, through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    st = fs.getFileStatus(p)
+    return (st.getLen(), st.getModificationTime())
+
+
 def final_files_in_order(files: DataFrame) -> list[tuple[str, object]]:
     """(file_name, published_at) of the final files, oldest first.
 
@@ -118,7 +133,17 @@ class ReleaseFolder:
 
     @cached_property
     def _finals(self) -> list[tuple[str, object]]:
-        return final_files_in_order(self.files)
+        """Final files of the register, oldest first.
+
+        The register is a few rows; its parsed content is reused while the
+        file's length and modification time stay the same.
+        """
+        path = table_path(self.folder, "release_files")
+        stamp = _file_stamp(self.spark, path)
+        key = (path, stamp)
+        if stamp is None or key not in _REGISTER_CACHE:
+            _REGISTER_CACHE[key] = final_files_in_order(self.files)
+        return _REGISTER_CACHE[key]
 
     @cached_property
     def current(self) -> str:
