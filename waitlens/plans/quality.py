@@ -37,12 +37,12 @@ def join_single_rows(*frames: DataFrame) -> DataFrame:
     return out.drop("_one")
 
 
-def schema_differences(columns: list[str], contract: tuple[str, ...] = RAW_COLUMNS) -> list[tuple]:
+def schema_differences(columns: list[str], expected: tuple[str, ...] = RAW_COLUMNS) -> list[tuple]:
     """(name, expected_position, actual_position, status) for every name in either list."""
     actual = [c for c in columns if c != SOURCE_FILE]
     out = []
-    for name in list(contract) + [c for c in actual if c not in contract]:
-        e = contract.index(name) + 1 if name in contract else None
+    for name in list(expected) + [c for c in actual if c not in expected]:
+        e = expected.index(name) + 1 if name in expected else None
         a = actual.index(name) + 1 if name in actual else None
         status = "missing" if a is None else "added" if e is None else "moved" if a != e else "ok"
         out.append((name, e, a, status))
@@ -50,7 +50,7 @@ def schema_differences(columns: list[str], contract: tuple[str, ...] = RAW_COLUM
 
 
 def check_schema(raw: DataFrame) -> DataFrame:
-    """Added, missing or moved raw columns against the nine-column contract.
+    """Added, missing or moved raw columns against the nine-column release layout.
 
     Works on the schema alone; no rows are read.
     """
