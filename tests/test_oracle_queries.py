@@ -46,6 +46,7 @@ CASES = {
     "compare_releases": (tasks.compare_releases, quality.COMPARE_RELEASES_SQL),
     "compare_with_loaded_table": (tasks.compare_with_loaded_table, quality.COMPARE_WITH_LOADED_TABLE_SQL),
     "dimension_drift": (tasks.dimension_drift, quality.DIMENSION_DRIFT_SQL),
+    "release_label_check": (tasks.release_label_check, quality.RELEASE_LABEL_CHECK_SQL),
     "authority_recovery": (tasks.authority_recovery, reports.AUTHORITY_RECOVERY_SQL),
     "procedure_wait_trends": (tasks.procedure_wait_trends, reports.PROCEDURE_WAIT_TRENDS_SQL),
 }

@@ -7,7 +7,7 @@ aggregates, so each side is shuffled once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -294,3 +294,73 @@ UNION ALL
 SELECT column_name, value, 'removed' AS change, starts_with(value, 'All ') AS all_label
 FROM (SELECT * FROM o EXCEPT SELECT * FROM n)
 """
+
+
+def release_label_check(raw: DataFrame, release_files: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Per release file: does its latest quarter match the register's label,
+    and is the restated history complete?
+
+    Only detail rows with well-formed year and quarter labels are counted.
+    A release restates the whole series, so the expected history runs
+    quarter by quarter from the first quarter seen in any file to the
+    file's latest.  Periods are counted per file with one aggregate (one
+    pass over all files); the series start is a window over that
+    aggregate, one row per file.
+    """
+    year = strip_unicode("FISCAL_YEAR")
+    quarter = strip_unicode("QUARTER")
+    ok = is_valid_year_label(year) & is_valid_quarter_label(quarter) & ~is_rollup(params=params)
+    periods = (
+        raw.filter(ok)
+        .select(
+            SOURCE_FILE,
+            (F.substring(year, 1, 4).cast("int") * 4 + F.substring(quarter, 2, 1).cast("int") - 1).alias("_q"),
+        )
+        .groupBy(SOURCE_FILE)
+        .agg(F.min("_q").alias("_first"), F.max("_q").alias("_last"), F.count_distinct("_q").alias("periods_present"))
+    )
+    label = F.col("release_label")
+    label_q = F.substring(label, 1, 4).cast("int") * 4 + F.regexp_extract(label, r"Q([1-4])\s*$", 1).cast("int") - 1
+    files = release_files.select(F.col("file_name").alias(SOURCE_FILE), "release_label", label_q.alias("_label_q"))
+    periods = periods.withColumn("_first", F.min("_first").over(Window.partitionBy()))
+    j = periods.join(F.broadcast(files), SOURCE_FILE, "left")
+
+    def key(q):
+        return ((q - F.pmod(q, 4)) / 4 * 10 + F.pmod(q, 4) + 1).cast("int")
+
+    expected = (F.col("_last") - F.col("_first") + 1).cast("long")
+    return j.select(
+        SOURCE_FILE,
+        "release_label",
+        key(F.col("_last")).alias("latest_period_key"),
+        key(F.col("_label_q")).alias("label_period_key"),
+        (F.col("_last") == F.col("_label_q")).alias("label_matches"),
+        F.col("periods_present").cast("long").alias("periods_present"),
+        expected.alias("periods_expected"),
+        (expected - F.col("periods_present")).alias("missing_periods"),
+    )
+
+
+RELEASE_LABEL_CHECK_SQL = f"""
+WITH r AS (
+  SELECT source_file, {SQ.trim('FISCAL_YEAR')} AS y, {SQ.trim('QUARTER')} AS q FROM release_rows
+  WHERE NOT {SQ.is_rollup_sql()}
+),
+p AS (
+  SELECT source_file, CAST(substr(y, 1, 4) AS INTEGER) * 4 + CAST(substr(q, 2, 1) AS INTEGER) - 1 AS k FROM r
+  WHERE regexp_matches(y, '^[0-9]{{4}}') AND q IN ('Q1', 'Q2', 'Q3', 'Q4')
+),
+a AS (SELECT source_file, (SELECT MIN(k) FROM p) AS f, MAX(k) AS l, COUNT(DISTINCT k) AS n FROM p GROUP BY 1),
+b AS (SELECT a.*, f2.release_label,
+             CAST(substr(f2.release_label, 1, 4) AS INTEGER) * 4
+               + CAST(regexp_extract(f2.release_label, 'Q([1-4])\\s*$', 1) AS INTEGER) - 1 AS lk
+      FROM a LEFT JOIN release_files f2 ON f2.file_name = a.source_file)
+SELECT source_file, release_label,
+       CAST((l // 4) * 10 + l % 4 + 1 AS INTEGER) AS latest_period_key,
+       CAST((lk // 4) * 10 + lk % 4 + 1 AS INTEGER) AS label_period_key,
+       l = lk AS label_matches,
+       CAST(n AS BIGINT) AS periods_present,
+       CAST(l - f + 1 AS BIGINT) AS periods_expected,
+       CAST(l - f + 1 - n AS BIGINT) AS missing_periods
+FROM b
+"""

@@ -180,6 +180,11 @@ def release_precheck(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.release_precheck(rf.rows(rf.prior), rf.rows())
 
 
+def release_label_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rf = _rf(spark, tables_dir)
+    return Q.release_label_check(rf.raw, rf.files)
+
+
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     rf = _rf(spark, tables_dir)
     target = VersionedFolder(spark, f"{output_root(spark, tables_dir)}/quarantine")
