@@ -173,3 +173,12 @@ def test_failure_mid_write_leaves_partial_files_unread(spark, root):
     assert _bag(store.read()) == _bag(clean_fact(raw_rows(spark, good)))
     assert len(store.versions()) == 2
     assert all(os.path.exists(p) for _, _, p in store.leaves())
+
+
+def test_snapshot_history_counts_rewritten_periods(spark, root):
+    store = SnapshotTable(spark, f"{root}/hist")
+    rows = [{"fiscal_year_start": 2019, "quarter_number": q, "waiting": q} for q in (1, 2, 3)]
+    store.replace(fact_rows(spark, rows), {"note": "first"})
+    JB.merge_release(spark, store, fact_rows(spark, [rows[0], rows[1], {**rows[2], "waiting": 30}]), {"note": "merge"})
+    hist = [tuple(r)[4:] for r in JB.snapshot_history(spark, store).orderBy("commit_order").collect()]
+    assert hist == [("first", 3, 3, 3), ("merge", 3, 1, 3)]

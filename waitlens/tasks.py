@@ -299,6 +299,18 @@ def merge_release_into_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return JB.merge_release(spark, store, rf.fact(), _release_meta(rf))
 
 
+def stored_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the previous fact table into a new stored table, merge the current
+    release into it, and report the table's committed snapshots."""
+    from .sources.store import new_id
+
+    rf = _rf(spark, tables_dir)
+    store = SnapshotTable(spark, f"{output_root(spark, tables_dir)}/history-{new_id()}")
+    store.replace(rf.loaded_facts(), {"note": "previous load"})
+    JB.merge_release(spark, store, rf.fact(), {**_release_meta(rf), "note": "merge of the current release"})
+    return JB.snapshot_history(spark, store)
+
+
 # -- workbook and streaming jobs --------------------------------------------
 def refresh_from_workbooks(spark: SparkSession, workbook_dir: str, tables_dir: str) -> DataFrame:
     """Refresh the stored table from the workbook(s) in ``workbook_dir``."""
