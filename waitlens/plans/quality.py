@@ -28,13 +28,10 @@ SCHEMA_CHECK_TYPE = T.StructType(
 )
 
 
-def join_single_rows(*frames: DataFrame) -> DataFrame:
-    """Put one-row aggregates side by side (an equi-join on a constant key)."""
-    keyed = [f.withColumn("_one", F.lit(1)) for f in frames]
-    out = keyed[0]
-    for f in keyed[1:]:
-        out = out.join(F.broadcast(f), "_one")
-    return out.drop("_one")
+def single_row(df: DataFrame) -> dict:
+    """The one row of a global aggregate, as a dict (a handful of numbers)."""
+    row = df.first()
+    return row.asDict() if row is not None else {}
 
 
 def schema_differences(columns: list[str], expected: tuple[str, ...] = RAW_COLUMNS) -> list[tuple]:
@@ -180,18 +177,14 @@ def release_precheck(old_rows: DataFrame, new_rows: DataFrame, params: Params =
         drift_count("PROCEDURE_GROUP", "removed").alias("removed_procedures"),
     )
     bad = bad_rows(new_rows, params).agg(F.count(F.lit(1)).alias("bad_label_rows"))
-    one = join_single_rows(d, bad).withColumn("schema", F.lit(schema_bad).cast("long"))
+    observed = {**single_row(d), **single_row(bad), "schema": schema_bad}
     fail = ("schema", "bad_label_rows", "new_all_labels")
     warn = ("new_authorities", "new_hospitals", "removed_hospitals", "new_procedures", "removed_procedures")
-    structs = [
-        F.struct(
-            F.lit(k).alias("check_name"),
-            F.col(k).cast("long").alias("observed"),
-            F.when(F.col(k) > 0, F.lit("FAIL" if k in fail else "WARN")).otherwise(F.lit("PASS")).alias("status"),
-        )
+    rows = [
+        (k, int(observed[k] or 0), ("FAIL" if k in fail else "WARN") if (observed[k] or 0) > 0 else "PASS")
         for k in fail + warn
     ]
-    return one.select(F.explode(F.array(*structs)).alias("_m")).select("_m.*")
+    return new_rows.sparkSession.createDataFrame(rows, "check_name string, observed bigint, status string")
 
 
 def validate_load(fact: DataFrame, stored: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -209,24 +202,16 @@ def validate_load(fact: DataFrame, stored: DataFrame, params: Params = DEFAULT)
     )
     dups = duplicate_keys(stored).agg(F.count(F.lit(1)).alias("duplicate_keys"))
     f = fact.agg(F.count(F.lit(1)).alias("_fact_rows"))
-    one = join_single_rows(s, dups, f)
+    observed = {**single_row(s), **single_row(dups), **single_row(f)}
     checks = [
-        ("row_count", F.col("_fact_rows"), "FAIL"),
-        ("fiscal_year_count", F.lit(params.expected_fiscal_years), "FAIL"),
-        ("no_sentinels", F.lit(0), "FAIL"),
-        ("duplicate_keys", F.lit(0), "WARN"),
-        ("anomalous_count", F.lit(params.expected_anomalies), "WARN"),
-    ]
-    structs = [
-        F.struct(
-            F.lit(k).alias("check_name"),
-            F.col(k).cast("long").alias("observed"),
-            e.cast("long").alias("expected"),
-            F.when(F.col(k) != e, F.lit(st)).otherwise(F.lit("PASS")).alias("status"),
-        )
-        for k, e, st in checks
+        ("row_count", observed["_fact_rows"], "FAIL"),
+        ("fiscal_year_count", params.expected_fiscal_years, "FAIL"),
+        ("no_sentinels", 0, "FAIL"),
+        ("duplicate_keys", 0, "WARN"),
+        ("anomalous_count", params.expected_anomalies, "WARN"),
     ]
-    return one.select(F.explode(F.array(*structs)).alias("_m")).select("_m.*")
+    rows = [(k, int(observed[k]), int(e), st if int(observed[k]) != int(e) else "PASS") for k, e, st in checks]
+    return stored.sparkSession.createDataFrame(rows, "check_name string, observed bigint, expected bigint, status string")
 
 
 # ---------------------------------------------------------------------------
