@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.measures import tenths
 from ..functions.rounding import DEC, half_away_div
 from ..schema import PERIOD
+from .filters import scorable_rows
 
 
 def totals(prefix: str = "total_") -> list[Column]:
@@ -70,7 +71,11 @@ def any_flag(flags: Sequence[str]) -> list[Column]:
 
 
 def baseline_average(period_totals_df: DataFrame, year: int) -> DataFrame:
-    """Exact sum and count of the baseline year's quarter totals (one row)."""
+    """Exact sum and count of the baseline year's quarter totals (one row).
+
+    The recovery view computes the same figures with a window over the
+    quarter totals, which keeps them on every row without a join.
+    """
     base = period_totals_df.filter(F.col("fiscal_year_start") == F.lit(int(year)))
     return base.agg(
         F.sum("total_waiting").alias("_base_w_sum"),
@@ -88,7 +93,7 @@ def peer_moments(hospital_rows: DataFrame, keys: Sequence[str] = ("procedure_gro
     t50 = F.col("_p50_t")
     t90 = F.col("_p90_t")
     return (
-        hospital_rows.filter(t50.isNotNull())
+        scorable_rows(hospital_rows, "_p50_t")
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("_n"),

@@ -164,8 +164,7 @@ def high_volume_groups(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
 
 def _procedure_authority(rows: DataFrame) -> DataFrame:
-    agg = rows.groupBy("procedure_group", "health_authority", *PERIOD).agg(*A.totals(), *A.weighted_sums())
-    return A.with_weighted_means(agg)
+    return A.weighted_percentiles(rows, ["procedure_group", "health_authority", *PERIOD])
 
 
 def with_targets(df: DataFrame, p50_days: int, p90_days: int, p50: str = "_p50_t", p90: str = "_p90_t") -> DataFrame:
@@ -193,11 +192,7 @@ def benchmark_compliance(fact: DataFrame, params: Params = DEFAULT, shared: bool
         *A.totals(), *A.weighted_sums()
     )
     g = materialize(g) if shared else g
-    vol = (
-        g.filter(F.col("fiscal_year_start") == F.lit(int(params.ranking_year)))
-        .groupBy("procedure_group")
-        .agg(F.sum("total_waiting").alias("total_waiting"))
-    )
+    vol = FL.year_slice(g, params.ranking_year).groupBy("procedure_group").agg(F.sum("total_waiting").alias("total_waiting"))
     high = W.volume_buckets(vol, "total_waiting", params.volume_buckets, "procedure_group").filter(
         F.col("volume_bucket") == F.lit(params.kept_bucket)
     )
@@ -240,9 +235,7 @@ HOSPITAL_KEYS = ("hospital_name", "health_authority", "procedure_group")
 def hospital_summary(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Per hospital, authority, procedure and quarter: totals and weighted
     means in tenths (``_p50_t``, ``_p90_t``)."""
-    rows = FL.reportable_rows(fact, params)
-    agg = rows.groupBy(*HOSPITAL_KEYS, *PERIOD).agg(*A.totals(), *A.weighted_sums())
-    return A.with_weighted_means(agg)
+    return A.weighted_percentiles(FL.reportable_rows(fact, params), [*HOSPITAL_KEYS, *PERIOD])
 
 
 def hospital_outliers(fact: DataFrame, params: Params = DEFAULT, shared: bool = True) -> DataFrame:
