@@ -29,18 +29,33 @@ WHITESPACE_CHARS = (
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+_WS_LITERALS: dict[int, list[Column]] = {}
+
+
+def _whitespace_literals() -> list[Column]:
+    """The white-space characters as literal Columns, built once per Spark context."""
+    from pyspark import SparkContext
+
+    key = id(SparkContext._active_spark_context)
+    if key not in _WS_LITERALS:
+        _WS_LITERALS.clear()
+        _WS_LITERALS[key] = [F.lit(ch) for ch in WHITESPACE_CHARS]
+    return _WS_LITERALS[key]
+
+
 def strip_unicode(col: Column | str) -> Column:
     """Remove white space, Unicode spaces included, from both ends.
 
     Spark's ``btrim`` with an explicit character set works on code points
     natively.  Most labels need no trimming, so the first and last
-    characters are tested first and ``btrim`` (which copies the string)
-    runs only when one of them is white space.
+    characters are tested first (an ``IN`` list, which the optimizer turns
+    into a hash-set lookup) and ``btrim``, which copies the string, runs
+    only when one of them is white space.
     """
     c = F.col(col) if isinstance(col, str) else col
-    ws = F.lit(WHITESPACE_CHARS)
-    edge = (F.instr(ws, F.left(c, F.lit(1))) > 0) | (F.instr(ws, F.right(c, F.lit(1))) > 0)
-    return F.when(edge, F.btrim(c, ws)).otherwise(c)
+    chars = _whitespace_literals()
+    edge = F.left(c, F.lit(1)).isin(*chars) | F.right(c, F.lit(1)).isin(*chars)
+    return F.when(edge, F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
 
 
 def is_plain_number(col: Column | str) -> Column:
