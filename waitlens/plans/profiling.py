@@ -182,8 +182,13 @@ def category_coverage(raw: DataFrame, n: int = 10, buckets: int = 64) -> DataFra
     return counts.join(firsts, "column_name").select("column_name", "distinct_count", "first_values")
 
 
-def category_coverage_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per file and label column in one pass."""
+def category_coverage_approx(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ distinct counts per file and label column in one pass.
+
+    A relative standard deviation of 0.02 keeps 95% of the estimates within
+    about 4% of the exact count (small counts are exact: the sketch counts
+    linearly below its threshold), at half the cost of 0.01.
+    """
     one = raw.groupBy(SOURCE_FILE).agg(*[F.approx_count_distinct(strip_unicode(c), rsd).alias(c) for c in RAW_LABELS])
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("approx_distinct")) for c in RAW_LABELS]
     return one.select(SOURCE_FILE, F.explode(F.array(*structs)).alias("_m")).select(SOURCE_FILE, "_m.*")
