@@ -27,6 +27,8 @@ CENTROIDS = 4
 SAMPLE = 400
 #: A text whose best cosine is below this share of the language's usual one is rejected.
 REJECT_BELOW = 0.15
+#: A text of fewer trigrams shares fewer with any other, so it is rejected later.
+ENOUGH = 100
 #: Bytes of a text that are counted at a time.
 PIECE = 1 << 20
 
@@ -87,6 +89,7 @@ class LanguageModel:
         name, score, rejected = [], [], []
         for i, counts in trigram_counts(texts):
             cosine = vectors(counts, self.idf) @ self.centroids.T if len(self.centroids) else np.zeros((len(counts), 0))
+            least = self.reject_below * np.sqrt(np.minimum(1, counts.sum(1) / ENOUGH))
             for k, row in enumerate(cosine):
                 raw = data[at[i + k] : at[i + k + 1]]
                 if not len(row) or not _has_letter(raw):
@@ -95,7 +98,7 @@ class LanguageModel:
                 best = int(row.argmax())
                 name.append(self.languages[self.owner[best]])
                 score.append(float(min(1.0, max(0.0, row[best]))))
-                rejected.append(bool(row[best] < self.reject_below * self.usual[self.owner[best]]))
+                rejected.append(bool(row[best] < least[k] * self.usual[self.owner[best]]))
         return name, score, rejected
 
 
