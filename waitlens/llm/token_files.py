@@ -14,34 +14,36 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .words import word_blocks
+
 #: The end of a document.
 END_ID = 0
-#: Encoded pieces of text that a task remembers; beyond it, it starts anew.
-REMEMBERED = 200_000
+#: Words whose ids a Python worker remembers; it looks up all others each time.
+REMEMBERED = 1_000_000
 
 FILE_SCHEMA = "part int, offset long, doc_id long, n_tokens int, ids array<int>"
 STRIPE_BYTES = 64 << 20
 ROW_GROUP = 1000
 
-_IRREGULAR = regex.compile(r"\s ")
-_PIECE = regex.compile(r"(?<=\S)(?= )")
+_BLANK = 0x20
+_NOT_BLANK = np.arange(256) != _BLANK
 
 
 class Encoder:
-    """A byte-level tokenizer that encodes each distinct piece of text once.
+    """A byte-level BPE tokenizer that encodes each distinct word once.
 
-    Byte-level tokenizers always begin a new token at a space that follows a
-    visible character.  So a text can be cut there, and its ids are those of
-    its pieces in a row.
+    Such a tokenizer always begins a new token at a single space, so the ids of
+    a text are those of its words in a row, each with the space before it.
+    Texts with double or trailing spaces, or with a space amid other white
+    space, are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -50,24 +52,97 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        pieces = []
-        for text in texts:
-            if not text:
-                pieces.append([])
-            elif _IRREGULAR.search(text):
-                pieces.append(_PIECE.split(text))
-            else:
-                first, *rest = text.split(" ")
-                pieces.append([first, *[" " + x for x in rest]])
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({x for own in pieces for x in own if x not in self.known})
-        for x, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[x] = tuple(e.ids)
-        return [np.fromiter(chain(chain.from_iterable(map(self.known.__getitem__, own)), (END_ID,)), np.int32) for own in pieces]
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[k for token, k in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level BPE writes a space
+        self.known: dict[int, int] = {}  # hash of a word -> its place in first and size
+        self.first, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.full: tuple[int, int] | None = None
+
+    def forget(self) -> None:
+        """Keep the words learnt before the memory was full, among them most of the frequent ones."""
+        words, ids = self.full
+        for _ in range(len(self.known) - words):
+            self.known.popitem()
+        self.first, self.size, self.ids = self.first[:words], self.size[:words], self.ids[:ids]
+
+    def plain(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, keys: list[int], words: list[str], spaced: np.ndarray) -> None:
+        """Encode new words: those after a space all in one text, which is cut again where tokens begin with one."""
+        alone = np.flatnonzero(~spaced).tolist()
+        ids = self.plain([words[k] for k in alone])
+        joined = self.plain([" " + " ".join(words[k] for k in np.flatnonzero(spaced).tolist())])[0] if spaced.any() else np.zeros(0, np.int32)
+        starts = np.flatnonzero(self.after_space[joined])
+        size = np.zeros(len(words), np.int64)
+        size[spaced] = np.diff(np.append(starts, len(joined)))
+        size[alone] = list(map(len, ids))
+        order = np.concatenate([np.flatnonzero(spaced), np.array(alone, np.int64)])
+        first = np.zeros(len(words), np.int64)
+        first[order] = len(self.ids) + np.cumsum(size[order]) - size[order]
+        self.known.update(zip(keys, range(len(self.first), len(self.first) + len(keys))))
+        self.first, self.size = np.append(self.first, first), np.append(self.size, size)
+        self.ids = np.concatenate([self.ids, joined, *ids])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each with its end, and how many each has."""
+        out, sizes = [], []
+        for w in word_blocks(texts, False, _NOT_BLANK, 1 << 23):
+            if self.full:
+                self.forget()
+            spaced = (w.starts > 0) & (w.data[w.starts - 1] == _BLANK)
+            begins = w.text_starts
+            spaced &= w.starts > begins[w.owner()]
+            keys, first, same = np.unique(w.hashes * np.uint64(2) + spaced, return_index=True, return_inverse=True)
+            keys = keys.tolist()
+            new = [k for k, x in enumerate(keys) if x not in self.known]
+            if new:
+                if self.full is None and len(self.known) + len(new) > REMEMBERED:
+                    self.full = len(self.known), len(self.ids)
+                where = first[new]
+                data = w.data.tobytes()
+                self.learn([keys[k] for k in new], [data[a:b].decode() for a, b in zip(w.starts[where].tolist(), w.ends[where].tolist())], spaced[where])
+            place = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[same]
+            n = self.size[place]
+            total = np.append(0, np.cumsum(n))
+            ids = self.ids[np.repeat(self.first[place] - total[:-1], n) + np.arange(total[-1])]
+            ends = total[w.bounds[1:]]
+            raw = w.data[: begins[-1]]
+            double = amid_space(raw)
+            odd = np.zeros(len(begins) - 1, bool)
+            odd[np.searchsorted(begins, double, "right") - 1] = True  # two texts that meet with spaces are encoded whole too
+            full = np.flatnonzero(np.diff(begins))
+            odd[full] |= raw[begins[full + 1] - 1] == _BLANK
+            if not odd.any():
+                out.append(np.insert(ids, ends, END_ID))
+                sizes.append(np.diff(total[w.bounds]) + 1)
+                continue
+            for k in range(len(odd)):
+                own = self.plain([raw[begins[k] : begins[k + 1]].tobytes().decode()])[0] if odd[k] else ids[total[w.bounds[k]] : ends[k]]
+                out.append(np.append(own, END_ID))
+                sizes.append([len(own) + 1])
+        return np.concatenate(out or [np.zeros(0, np.int64)]).astype(np.int32), np.concatenate(sizes or [np.zeros(0, np.int64)]).astype(np.int64)
+
+
+def amid_space(raw: np.ndarray) -> np.ndarray:
+    """Places of spaces that stand between white space, or after another space.
+    Some punctuation that begins with the same bytes as white space counts too."""
+    wide = np.concatenate([np.zeros(3, np.uint8), raw, np.zeros(3, np.uint8)])
+    at = np.flatnonzero(raw == _BLANK) + 3
+    b = lambda k: wide[at + k]
+    ascii_ = lambda x: (x == _BLANK) | (x >= 0x09) & (x <= 0x0D)
+    latin = lambda x, y: (x == 0xC2) & ((y == 0x85) | (y == 0xA0))
+    other = lambda x, y: (x >= 0xE1) & (x <= 0xE3) & ((y == 0x80) | (y == 0x81) | (y == 0x9A))
+    before = ascii_(b(-1)) | latin(b(-2), b(-1)) | other(b(-3), b(-2))
+    after = ascii_(b(1)) | latin(b(1), b(2)) | other(b(1), b(2))
+    return at[(b(-1) == _BLANK) | before & after] - 3
+
+
+@lru_cache(1)
+def encoder(tokenizer_file: str) -> Encoder:
+    """One for each Python worker, which keeps what it has learnt from task to task."""
+    return Encoder(tokenizer_file)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text", files: int | None = None) -> None:
@@ -84,17 +159,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_colu
     rows = rows.repartitionByRange(files, "doc_id", "row").sortWithinPartitions("doc_id", "row").select("doc_id", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = Encoder(tokenizer_file), 0
-        part = TaskContext.get().partitionId()
+        offset, part = 0, TaskContext.get().partitionId()
         for whole in batches:
-            for k in range(0, len(whole), 256):
-                batch = whole.slice(k, 256)
-                ids = encoder.encode(batch.column("text").to_pylist())
-                n = np.array([len(x) for x in ids], np.int64)
+            for k in range(0, len(whole), 4000):
+                batch = whole.slice(k, 4000)
+                ids, n = encoder(tokenizer_file).encode(batch.column("text"))
                 ends = np.cumsum(n)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(n), part, np.int32)), pa.array(offset + ends - n), batch.column("doc_id"), pa.array(n.astype(np.int32)),
-                     pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(np.concatenate(ids)))],
+                     pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))],
                     ["part", "offset", "doc_id", "n_tokens", "ids"],
                 )
                 offset += int(ends[-1])

@@ -43,7 +43,8 @@ class Words:
     """Words of a run of texts: text ``first + i`` has ``hashes[bounds[i]:bounds[i + 1]]``.
 
     ``starts`` and ``ends`` are places in ``data``, the texts' own bytes
-    (folded to lower case if that was asked for).
+    (folded to lower case if that was asked for), where text ``first + i`` has
+    ``data[text_starts[i]:text_starts[i + 1]]``.
     """
 
     first: int
@@ -52,6 +53,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    text_starts: np.ndarray
 
     def owner(self) -> np.ndarray:
         """For each word, which of the run's texts holds it."""
@@ -107,7 +109,7 @@ def word_blocks(texts: pa.Array, lower: bool, member: np.ndarray = NOT_SPACE, li
         cuts = cuts[cuts > 0]
         ends[cuts - 1] |= inside[cuts - 1]
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-        yield Words(i, np.searchsorted(starts, at[i : j + 1] - low), hash_spans(raw, starts, ends - starts), starts, ends, raw)
+        yield Words(i, np.searchsorted(starts, at[i : j + 1] - low), hash_spans(raw, starts, ends - starts), starts, ends, raw, at[i : j + 1] - low)
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
