@@ -34,6 +34,8 @@ SHINGLE = 5
 #: Documents of a group of candidates that one task compares with as many others, at most.
 BLOCK = 5_000
 FANOUT = 8
+#: Pairs of nodes that are looked at together.
+PAIRS = 4096
 
 
 def similar(common: int, a: int, b: int) -> bool:
@@ -127,93 +129,79 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-class _Forest:
-    """Disjoint sets, and the links that joined them."""
-
-    def __init__(self, n: int):
-        self.up, self.links = list(range(n)), []
-
-    def root(self, x: int) -> int:
-        while self.up[x] != x:
-            self.up[x] = x = self.up[self.up[x]]
-        return x
-
-    def join(self, a: int, b: int) -> None:
-        x, y = self.root(a), self.root(b)
-        if x != y:
-            self.up[max(x, y)] = min(x, y)
-            self.links.append((a, b))
-
-
 class SignatureTree:
-    """Documents in order of likeness, with the nodes above them, lowest first."""
+    """Documents in order of likeness, with the nodes above them, lowest first.
+
+    The bitmaps have a bit for each shingle that many of the documents share.
+    ``hidden`` counts a document's other shared shingles, which could all be in
+    an overlap too.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
-        bits = 64 << max(0, (4 * max(map(len, sets)) - 1).bit_length() - 6)
-        signature = np.zeros((len(sets), min(bits, 1 << 16) // 64), np.uint64)
-        for k, s in enumerate(sets):
-            marks = np.zeros(signature.shape[1] * 64, bool)
-            marks[s % np.uint64(len(marks))] = True
-            signature[k] = np.packbits(marks).view(np.uint64)
         size = np.array([len(s) for s in sets])
-        # Shingles that share a bit could all be in an overlap.
-        hidden = size - np.bitwise_count(signature).sum(1).astype(np.int64)
+        owner = np.repeat(np.arange(len(sets)), size)
+        _, shingle, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        marked = held >= max(2, len(sets) // 16)
+        bit = (np.cumsum(marked) - 1)[shingle]
+        signature = np.zeros((len(sets), (marked.sum() + 63) // 64 + 1), np.uint64)
+        common = marked[shingle]
+        np.bitwise_or.at(signature, (owner[common], bit[common] // 64), np.uint64(1) << (bit[common] % 64).astype(np.uint64))
+        hidden = np.bincount(owner[~common & (held > 1)[shingle]], minlength=len(sets))
         self.levels = [(signature, size, size, hidden)]
         while len(self.levels[-1][0]) > 1:
             signature, low, high, hidden = self.levels[-1]
             at = np.arange(0, len(signature), FANOUT)
             self.levels.append((np.bitwise_or.reduceat(signature, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.maximum.reduceat(hidden, at)))
 
-    def possible(self, k: int, a: int, others: np.ndarray) -> np.ndarray:
-        """Which of the nodes ``others`` of level ``k`` may hold a document linked to one below node ``a``."""
-        signature, low, high, hidden = self.levels[k]
-        overlap = np.bitwise_count(signature[others] & signature[a]).sum(1).astype(np.int64) + np.minimum(hidden[others], hidden[a])
-        overlap = np.minimum(overlap, np.minimum(high[others], high[a]))
-        return 9 * overlap >= 4 * (low[others] + low[a])
+    def overlap(self, k: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shared bits of pairs of nodes, and the most shingles that two documents below them can share."""
+        signature, _, high, hidden = self.levels[k]
+        common = np.bitwise_count(signature[a] & signature[b]).sum(1).astype(np.int64)
+        return common, np.minimum(common + np.minimum(hidden[a], hidden[b]), np.minimum(high[a], high[b]))
 
 
 def connect(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect the same documents as all links between them do."""
-    forest, known, place = _Forest(len(sets)), {}, []
+    links, known, place = [], {}, []
     for k, s in enumerate(sets):  # equal sets are compared once
         first = known.setdefault(s.tobytes(), k)
-        forest.join(first, k) if first != k else place.append(k)
+        links.append((first, k)) if first != k else place.append(k)
+    if len(place) < 2:
+        return links
     place.sort(key=lambda k: (sets[k][0], len(sets[k])))
-    check = lambda a, b: similar(len(np.intersect1d(sets[a], sets[b], assume_unique=True)), len(sets[a]), len(sets[b]))
-    for k in place[1:]:  # most groups are copies of one text
-        if check(place[0], k):
-            forest.join(place[0], k)
-    if len({forest.root(k) for k in place}) == 1:
-        return forest.links
     tree = SignatureTree([sets[k] for k in place])
-    whole: dict[tuple[int, int], int] = {}  # nodes with only connected documents, and one of these
-
-    def connected(k: int, a: int) -> int | None:
-        if k == 0:
-            return forest.root(place[a])
-        if (k, a) in whole:
-            return forest.root(whole[k, a])
-        roots = {connected(k - 1, c) for c in range(a * FANOUT, min((a + 1) * FANOUT, len(tree.levels[k - 1][0])))}
-        if len(roots) == 1 and None not in roots:
-            whole[k, a] = next(iter(roots))
-            return whole[k, a]
-        return None
-
-    waiting = [(len(tree.levels) - 1, 0, 0)]
+    size = tree.levels[0][1]
+    group = np.arange(len(place))  # documents known to be connected have the same number
+    waiting = [(len(tree.levels) - 1, np.zeros(1, int), np.zeros(1, int))]
     while waiting:
         k, a, b = waiting.pop()
-        one = connected(k, a)
-        if one is not None and one == connected(k, b):
+        if len(a) > PAIRS:
+            waiting += [(k, a[PAIRS:], b[PAIRS:]), (k, a[:PAIRS], b[:PAIRS])]
             continue
-        if k == 0:
-            if a != b and check(place[a], place[b]):
-                forest.join(place[a], place[b])
+        low, high = group, group
+        for _ in range(k):
+            at = np.arange(0, len(low), FANOUT)
+            low, high = np.minimum.reduceat(low, at), np.maximum.reduceat(high, at)
+        apart = (np.minimum(low[a], low[b]) != np.maximum(high[a], high[b])) if k else (group[a] != group[b])
+        a, b = a[apart], b[apart]
+        common, most = tree.overlap(k, a, b)
+        least = tree.levels[k][1]
+        possible = 9 * most >= 4 * (least[a] + least[b])
+        a, b, common = a[possible], b[possible], common[possible]
+        if k:
+            below, step = len(tree.levels[k - 1][0]), np.arange(FANOUT)
+            c = np.repeat((a[:, None] * FANOUT + step), FANOUT, axis=1).ravel()
+            d = np.tile(b[:, None] * FANOUT + step, (1, FANOUT)).ravel()
+            real = (c < below) & (d < below) & (c <= d if k > 1 else c < d)
+            if real.any():
+                waiting.append((k - 1, c[real], d[real]))
             continue
-        below = len(tree.levels[k - 1][0])
-        for c in range(a * FANOUT, min((a + 1) * FANOUT, below)):
-            others = np.arange(max(c, b * FANOUT) if a == b else b * FANOUT, min((b + 1) * FANOUT, below))
-            waiting += [(k - 1, c, int(d)) for d in others[tree.possible(k - 1, c, others)]]
-    return forest.links
+        sure = similar(common, size[a], size[b])
+        for x, y, certain in zip(a.tolist(), b.tolist(), sure.tolist()):
+            if group[x] != group[y] and (certain or similar(len(np.intersect1d(sets[place[x]], sets[place[y]], assume_unique=True)), size[x], size[y])):
+                links.append((place[x], place[y]))
+                group[group == group[y]] = group[x]
+    return links
 
 
 def _links(group: pa.Table) -> pa.Table:
