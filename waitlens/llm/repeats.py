@@ -81,7 +81,7 @@ def _whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """All windows that a surviving seed represents."""
     for batch in batches:
         rows, places = batch.column("row").to_numpy(), batch.column("places")
-        for w in word_blocks(batch.column("text"), False):
+        for w in word_blocks(batch.column("doc").field("text"), False):
             short, _, smallest = seeds(w)
             if not len(smallest):
                 continue
@@ -120,7 +120,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n, removed, kept = [], [], []
-        for text, starts in zip(batch.column("text").cast(pa.binary()), batch.column("starts")):
+        for text, starts in zip(batch.column("doc").field("text").cast(pa.binary()), batch.column("starts")):
             words = (text.as_py() or b"").split()
             n.append(len(words))
             starts = starts.as_py()
@@ -131,7 +131,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words = [words[k] for k in np.flatnonzero(np.cumsum(covered)[:-1] == 0)]
             removed.append(n[-1] - len(words))
             kept.append(b" ".join(words))
-        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["row", "doc_id", "n_words", "n_removed", "kept"])
+        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc").field("doc_id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["row", "doc_id", "n_words", "n_removed", "kept"])
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -143,6 +143,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spaces.  Null texts have no words, and texts of fewer than 35 stay whole.
     """
     rows = numbered(docs, id_column, text_column)
+    # Both joins take the same columns, so that the texts are shuffled once.
+    texts = rows.select("row", F.struct("doc_id", "text").alias("doc"))
     again = lambda df, *key: df.groupBy(*key).count().filter("count > 1").select(*key)
     first = again(rows.mapInArrow(_level_one, "seed long"), "seed")
     second = rows.mapInArrow(_level_two, "seed long, row long, place int, left long, right long")
@@ -150,7 +152,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sides = second.select("row", "place", F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("left").alias("run")), F.struct(F.lit(1).alias("side"), F.col("right").alias("run")))).alias("s"))
     sides = sides.select("row", "place", "s.*").filter("run is not null")
     live = sides.join(again(sides, "side", "run"), ["side", "run"], "left_semi").groupBy("row").agg(F.collect_set("place").alias("places"))
-    third = rows.join(live, "row").select("row", "text", "places").mapInArrow(_whole_windows, "window long, row long, start int")
+    third = texts.join(live, "row").select("row", "doc", "places").mapInArrow(_whole_windows, "window long, row long, start int")
     starts = third.repartition("window").sortWithinPartitions("window").mapInArrow(_repeated, "row long, start int")
     starts = starts.groupBy("row").agg(F.collect_list("start").alias("starts"))
-    return rows.join(starts, "row", "left").select("row", "doc_id", "text", "starts").mapInArrow(_without, "row long, doc_id long, n_words long, n_removed long, kept string")
+    return texts.join(starts, "row", "left").select("row", "doc", "starts").mapInArrow(_without, "row long, doc_id long, n_words long, n_removed long, kept string")
