@@ -36,7 +36,7 @@ ROWS = 2048
 #: Texts on which the weights are fitted, at most, in so many rounds by so many tasks.
 SAMPLE, ROUNDS, TRAINERS = 12_000, 4, 6
 #: Words whose counts every task holds (16 bytes each).
-FREQUENT = 1 << 20
+FREQUENT = 1 << 17
 
 END = np.uint64(0x6A09E667F3BCC909)
 START = np.uint64(0xBB67AE8584CAA73B)
