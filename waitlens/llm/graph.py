@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from .tables import stored
 
 
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of these."""
+    low = edges.groupBy("a").agg(F.min("b").alias("low"))
+    return edges.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low).filter("a != b").distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each node to the smallest node around it."""
+    both = edges.union(edges.select("b", "a"))
+    low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    return both.join(low, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of all nodes of ``edges`` (``a``, ``b``).
 
@@ -16,18 +29,9 @@ def components(edges: DataFrame) -> DataFrame:
     shortens all paths at once, until nothing changes.  A round shuffles as
     many rows as there are edges; nothing is collected.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = stored(edges, "edges"), None
+    edges, before = stored(_small_star(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()), "edges"), None
     while True:
-        # Large star: larger neighbours are linked to the smallest node around.
-        both = edges.union(edges.select("b", "a")).toDF("a", "b")
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        star = both.join(low, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
-        # Small star: smaller neighbours and the node itself are.
-        star = star.distinct()
-        low = star.groupBy("a").agg(F.min("b").alias("low"))
-        joined = star.join(low, "a")
-        edges = stored(joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(low.select("a", "low")).filter("a != b").distinct(), "edges")
+        edges = stored(_small_star(_large_star(edges)), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -100,17 +100,18 @@ def part_keys(shingles: np.ndarray) -> np.ndarray:
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for k in range(0, len(whole), 1000):
-            batch = whole.slice(k, 1000)
-            sizes, keys = [], []
+            batch, keys = whole.slice(k, 1000), []
             for w in word_blocks(batch.column("text"), True):
                 shingles, bounds = shingle_sets(w)
-                sizes += np.diff(bounds).tolist()
                 keys += [part_keys(shingles[a:b]).view(np.int64) if a < b else np.zeros(0, np.int64) for a, b in zip(bounds, bounds[1:])]
             at = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(keys or [np.zeros(0, np.int64)])))],
-                ["row", "doc_id", "n_shingles", "keys"],
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(keys or [np.zeros(0, np.int64)])))], ["row", "keys"])
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = [np.diff(shingle_sets(w)[1]) for w in word_blocks(batch.column("text"), True)]
+        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(np.concatenate(sizes or [[]]).astype(np.int64))], ["row", "doc_id", "n_shingles"])
 
 
 def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,9 +224,7 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     those without words have none and are linked with nothing.
     """
     rows = numbered(docs, id_column, text_column)
-    keyed = stored(rows.mapInArrow(_keys, "row long, doc_id long, n_shingles long, keys array<long>"), "shingle-keys")
-    # Equal sets have equal keys; one row for each set of a file's batch is enough for all but the first key.
-    each = keyed.select("row", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "row")
+    each = rows.select("row", "text").mapInArrow(_keys, "row long, keys array<long>").select("row", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "row")
     candidates = components(each.mapInArrow(_leaders, "a long, b long"))
     candidates = stored(candidates, "candidates")
     blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -236,6 +235,6 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     )
     links = pairs.join(rows.select("row", "text"), "row").groupBy("component", "one", "two").applyInArrow(_links, "a long, b long")
     found = components(links).withColumnRenamed("node", "row")
-    named = keyed.select("row", "doc_id", "n_shingles").join(found, "row", "left")
+    named = rows.mapInArrow(_sizes, "row long, doc_id long, n_shingles long").join(found, "row", "left")
     smallest = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "component", "left").select("row", "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), F.coalesce("component", "row").alias("first_row"))
