@@ -79,3 +79,19 @@ def test_clean_counts_match_raw_minus_sentinels_on_odd_rows(spark, odd_dir):
     raw = rf.rows()
     rollups = raw.filter(P.is_rollup()).count()
     assert clean_fact(raw).count() == raw.count() - rollups
+
+
+def test_renamed_column_of_a_table_folder_is_reported_and_stops_the_refresh(spark, sf0001, tmp_path):
+    import pytest
+
+    from waitlens import tasks
+
+    folder = str(tmp_path / "tables")
+    for name in ("release_rows", "release_files", "loaded_facts"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        table.withColumnRenamed("WAITING", "ON_LIST").write.parquet(f"{folder}/{name}.parquet")
+    status = {r["column_name"]: r["status"] for r in tasks.check_schema(spark, folder).collect()}
+    assert status["WAITING"] == "missing" and status["ON_LIST"] == "added"
+    with pytest.raises(Exception):
+        tasks.refresh_fact_table(spark, folder)
+    assert not tasks.fact_store(spark, folder).exists()

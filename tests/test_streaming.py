@@ -140,3 +140,30 @@ def test_profile_stream_counts_each_row_once(spark):
     assert {k: v["rows"] for k, v in prof.items()} == {"r1.xlsx": 3, "r2_draft.xlsx": 3, "r3.xlsx": 5, "r0_old.xlsx": 1}
     assert prof["r1.xlsx"]["rollup_rows"] == 1 and prof["r2_draft.xlsx"]["bad_label_rows"] == 1
     assert prof["r3.xlsx"]["null_p50"] == 3
+
+
+def test_release_in_several_files_and_listed_late_is_complete(spark):
+    base = tempfile.mkdtemp(prefix="waitlens-stream-")
+    landing, register = f"{base}/landing", f"{base}/register"
+    store = SnapshotTable(spark, f"{base}/fact")
+    schema = "file_name string, status string, published_at timestamp"
+    spark.createDataFrame([("r1.xlsx", "final", T0)], schema).write.parquet(register)
+    land = lambda name, hospital: raw_rows(spark, [{"HOSPITAL_NAME": hospital}], source_file=name).coalesce(1).write.mode("append").parquet(landing)
+    run = lambda: S.ingest_releases(spark, S.release_stream(spark, landing), spark.read.schema(schema).parquet(register), store, f"{base}/ckpt")
+    held = lambda: sorted(r["hospital_name"] for r in store.read().collect())
+    land("r1.xlsx", "A"), land("r1.xlsx", "B"), land("r2.xlsx", "C")
+    run()
+    assert held() == ["A", "B"]  # r2 is not listed yet
+    spark.createDataFrame([("r2.xlsx", "final", T0 + dt.timedelta(days=1))], schema).write.mode("append").parquet(register)
+    land("r2.xlsx", "D")
+    run()
+    assert held() == ["C", "D"]
+
+
+def test_restart_after_a_killed_write(spark):
+    base = tempfile.mkdtemp(prefix="waitlens-stream-")
+    results = VersionedFolder(spark, f"{base}/profile")
+    raw_rows(spark, [{}, {}], source_file="r1.xlsx").write.parquet(f"{base}/landing")
+    os.makedirs(results.new_path("000000000000"))  # as a stopped attempt leaves it
+    S.release_profile_stream(spark, S.release_stream(spark, f"{base}/landing", 100), results, f"{base}/ckpt")
+    assert [r["rows"] for r in S.latest_profile(spark, results).collect()] == [2]

@@ -176,7 +176,8 @@ def release_precheck(old_rows: DataFrame, new_rows: DataFrame, params: Params =
         drift_count("PROCEDURE_GROUP", "added").alias("new_procedures"),
         drift_count("PROCEDURE_GROUP", "removed").alias("removed_procedures"),
     )
-    bad = bad_rows(new_rows, params).agg(F.count(F.lit(1)).alias("bad_label_rows"))
+    malformed = ~is_rollup(params=params) & (F.size(bad_row_reasons(params)) > 0)
+    bad = new_rows.agg(F.count_if(malformed).alias("bad_label_rows"))
     observed = {**single_row(d), **single_row(bad), "schema": schema_bad}
     fail = ("schema", "bad_label_rows", "new_all_labels")
     warn = ("new_authorities", "new_hospitals", "removed_hospitals", "new_procedures", "removed_procedures")

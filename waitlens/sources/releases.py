@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
 from ..operators.cleaning import clean_fact
-from ..schema import FACT_SCHEMA, RAW_SCHEMA, RELEASE_FILES_SCHEMA, SOURCE_FILE
+from ..schema import FACT_SCHEMA, RELEASE_FILES_SCHEMA, SOURCE_FILE
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,8 +28,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_release_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """All raw rows, read with the declared ten-column text schema."""
-    return spark.read.schema(RAW_SCHEMA).parquet(table_path(folder, "release_rows"))
+    """All raw rows, with the columns that the files really have.
+
+    A renamed or missing column thus shows in ``columns``, where the schema
+    check looks, and no query reads it as NULL.
+    """
+    return spark.read.parquet(table_path(folder, "release_rows"))
 
 
 def read_release_files(spark: SparkSession, folder: str) -> DataFrame:

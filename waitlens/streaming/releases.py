@@ -35,7 +35,7 @@ from ..functions.calendar import is_valid_quarter_label, is_valid_year_label
 from ..functions.text import strip_unicode
 from ..operators.cleaning import is_rollup
 from ..schema import RAW_SCHEMA, SOURCE_FILE
-from ..sources.store import SnapshotTable, VersionedFolder, committed_versions, exists, new_id
+from ..sources.store import SnapshotTable, VersionedFolder, committed_versions, new_id
 
 ANOMALY_COLUMNS = (SOURCE_FILE, "fiscal_year", "quarter", "health_authority", "hospital_name", "procedure_group", "completed")
 
@@ -71,6 +71,16 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True):
     return q
 
 
+def _write_once(folder: VersionedFolder, name: str, rows: DataFrame) -> None:
+    """Write ``rows`` as a version called ``name`` unless that is committed.
+
+    Each attempt has a folder of its own, so what a stopped one has left
+    behind is never read and does not stop the next.
+    """
+    if not any(v == name or v.startswith(f"{name}-try-") for v in folder.versions()):
+        rows.write.parquet(folder.new_path(f"{name}-try-{new_id()}"))
+
+
 def _newer(store: SnapshotTable, published_at) -> bool:
     meta = store.meta()
     return meta is None or meta.get("published_at") is None or published_at > meta["published_at"]
@@ -86,20 +96,32 @@ def ingest_releases(
     on_apply=None,
     available_now: bool = True,
 ):
-    """Replace the stored table with clean_fact of each newer final file.
+    """Keep the stored table equal to clean_fact of the newest final release.
+
+    Arriving rows are kept under the table's folder.  A release may come in
+    several files: the table is replaced again, from all of its rows, as more
+    arrive.  The register is read with every batch, and rows whose release it
+    does not list yet wait for a later batch.
 
     ``on_apply(batch_df_of_file, file_name, version, batch_id)`` runs after
     a file is applied.
     """
-    register = FileRegister(release_files)
+    landed = VersionedFolder(spark, f"{store.root}/landed")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        for name, published in register.finals_in(batch):
-            if _newer(store, published):
-                fact = clean_fact(batch.filter(F.col(SOURCE_FILE) == F.lit(name)), params)
-                store.replace(fact, {"source_file": name, "published_at": published, "batch_id": batch_id})
-            if on_apply is not None and store.meta() and store.meta().get("source_file") == name:
-                on_apply(name, store.versions()[-1], batch_id)
+        _write_once(landed, f"{batch_id:012d}", batch)
+        rows = spark.read.schema(RAW_SCHEMA).parquet(*[landed.new_path(v) for v in landed.versions()])
+        finals = FileRegister(release_files).finals_in(rows)
+        if not finals:
+            return
+        name, published = finals[-1]
+        meta = store.meta() or {}
+        more = meta.get("source_file") == name and meta["batch_id"] != batch_id and not batch.filter(F.col(SOURCE_FILE) == F.lit(name)).isEmpty()
+        if more or _newer(store, published):
+            fact = clean_fact(rows.filter(F.col(SOURCE_FILE) == F.lit(name)), params)
+            store.replace(fact, {"source_file": name, "published_at": published, "batch_id": batch_id})
+        if on_apply is not None and store.meta() and store.meta().get("source_file") == name:
+            on_apply(name, store.versions()[-1], batch_id)
 
     return _run(raw_stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
@@ -121,8 +143,7 @@ def recovery_view(
     """
 
     def refresh_figures(name: str, version: str, batch_id: int) -> None:
-        if not exists(spark, f"{results.new_path(version)}/_SUCCESS"):
-            V.covid_recovery(store.read(version), params).write.parquet(results.new_path(version))
+        _write_once(results, version, V.covid_recovery(store.read(version), params))
 
     return ingest_releases(spark, raw_stream, release_files, store, checkpoint, params, refresh_figures, available_now)
 
@@ -174,10 +195,8 @@ def anomaly_alerts(
             fact = clean_fact(batch.filter(F.col(SOURCE_FILE) == F.lit(name)), params)
             current = fact.filter(F.col("anomalous_percentile")).select(*keys)
             if prev is not None:
-                alert_path = alerts.new_path(name)
-                if not exists(spark, f"{alert_path}/_SUCCESS"):
-                    added = current.exceptAll(prev)
-                    added.select(F.lit(name).alias(SOURCE_FILE), *keys).write.parquet(alert_path)
+                added = current.exceptAll(prev)
+                _write_once(alerts, name, added.select(F.lit(name).alias(SOURCE_FILE), *keys))
             marker = spark.createDataFrame([(name, published, True) + (None,) * len(keys)], marker_schema)
             rows = current.select(
                 F.lit(name).alias(SOURCE_FILE),
@@ -244,9 +263,7 @@ def release_profile_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = results.new_path(f"{batch_id:012d}")
-        if not exists(spark, f"{path}/_SUCCESS"):
-            batch.write.parquet(path)
+        _write_once(results, f"{batch_id:012d}", batch)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write)
     return _run(writer, checkpoint, available_now)
