@@ -29,7 +29,8 @@ def components(edges: DataFrame) -> DataFrame:
     shortens all paths at once, until nothing changes.  A round shuffles as
     many rows as there are edges; nothing is collected.
     """
-    edges, before = stored(_small_star(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()), "edges"), None
+    links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "links")
+    edges, before = stored(_small_star(links), "edges"), None
     while True:
         edges = stored(_small_star(_large_star(edges)), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -235,6 +235,6 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     )
     links = pairs.join(rows.select("row", "text"), "row").groupBy("component", "one", "two").applyInArrow(_links, "a long, b long")
     found = components(links).withColumnRenamed("node", "row")
-    named = rows.mapInArrow(_sizes, "row long, doc_id long, n_shingles long").join(found, "row", "left")
+    named = stored(rows.mapInArrow(_sizes, "row long, doc_id long, n_shingles long").join(found, "row", "left"), "sizes")
     smallest = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "component", "left").select("row", "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), F.coalesce("component", "row").alias("first_row"))
