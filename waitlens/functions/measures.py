@@ -26,16 +26,6 @@ def from_tenths(t: Column | str) -> Column:
     return _c(t).cast("double") / 10.0
 
 
-def safe_divide(a: Column | str, b: Column | str) -> Column:
-    """a / b, NULL when b is 0 or NULL."""
-    return F.try_divide(_c(a).cast("double"), _c(b).cast("double"))
-
-
-def weighted_mean_tenths(num: Column | str, den: Column | str) -> Column:
-    """Completed-weighted mean in tenths, rounded: round(Σ(t·c) / Σc)."""
-    return half_away_div(num, den)
-
-
 def completion_rate(waiting: Column | str, completed: Column | str) -> Column:
     """Completed as a percentage of waiting + completed, 1 decimal."""
     w, c = _c(waiting), _c(completed)

@@ -73,18 +73,12 @@ def sqrt_correct(num: Column | str, den: Column | str, k0: Column | str) -> Colu
 
     ``num`` >= 0 and ``den`` > 0 are integral.  The estimate is moved by one
     where the exact test ``(2k-1)^2·den <= 4·num < (2k+1)^2·den`` disagrees
-    with it; if the decimal products overflow, the estimate stands.  Give
-    ``k0`` as a column computed beforehand so the expression stays small.
+    with it; products beyond 38 digits fail the job.  Give ``k0`` as a column
+    computed beforehand so the expression stays small.
     """
     n = as_dec(num)
     d = as_dec(den)
     k = _c(k0)
-    four_n = F.try_multiply(n, F.lit(4).cast(DEC))
-    up = F.try_multiply(as_dec((k * 2 + 1) * (k * 2 + 1)), d)
-    down = F.try_multiply(as_dec((k * 2 - 1) * (k * 2 - 1)), d)
-    return (
-        F.when(four_n.isNull(), k)
-        .when(up.isNotNull() & (up <= four_n), k + 1)
-        .when((k > 0) & down.isNotNull() & (down > four_n), k - 1)
-        .otherwise(k)
-    )
+    up = as_dec((k * 2 + 1) * (k * 2 + 1)) * d
+    down = as_dec((k * 2 - 1) * (k * 2 - 1)) * d
+    return F.when(up <= n * 4, k + 1).when((k > 0) & (down > n * 4), k - 1).otherwise(k)

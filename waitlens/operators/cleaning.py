@@ -8,8 +8,6 @@ rollups are dropped before the casts that can fail.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +24,6 @@ def trimmed_label(col: Column | str) -> Column:
     return F.coalesce(strip_unicode(c.cast("string")), F.lit("nan"))
 
 
-def trim_text(df: DataFrame, cols: Iterable[str] = RAW_LABELS) -> DataFrame:
-    """Strip Unicode white space from both ends of each label; case is kept."""
-    return df.withColumns({c: trimmed_label(c) for c in cols})
-
-
 def is_rollup(
     authority: Column | str = "HEALTH_AUTHORITY",
     hospital: Column | str = "HOSPITAL_NAME",
@@ -45,11 +38,6 @@ def is_rollup(
     )
 
 
-def drop_rollups(df: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Drop pre-aggregated rollup rows; keeps the residual procedure category."""
-    return df.filter(~is_rollup(params=params))
-
-
 def count_value(col: Column | str, name: str = "count") -> Column:
     """Count text to bigint: '37.0' is 37; '<5', 'n/a' and NULL are NULL.
 
@@ -59,10 +47,6 @@ def count_value(col: Column | str, name: str = "count") -> Column:
     return _count_from_stripped(strip_unicode(c.cast("string")), name)
 
 
-def coerce_counts(df: DataFrame, cols: Iterable[str] = RAW_COUNTS) -> DataFrame:
-    return df.withColumns({c: count_value(c, c.lower()) for c in cols})
-
-
 def percentile_value(col: Column | str) -> Column:
     """Percentile text to double, rounded half to even at 1 decimal.
 
@@ -72,43 +56,6 @@ def percentile_value(col: Column | str) -> Column:
     return _percentile_from_stripped(strip_unicode(c.cast("string")))
 
 
-def coerce_percentiles(df: DataFrame, cols: Iterable[str] = RAW_PERCENTILES) -> DataFrame:
-    return df.withColumns({c: percentile_value(c) for c in cols})
-
-
-def flag_suppressed(df: DataFrame) -> DataFrame:
-    """The median is withheld; the 90th percentile is not consulted."""
-    return df.withColumn("percentile_suppressed", F.col("percentile_comp_50th").isNull())
-
-
-def flag_anomalous(df: DataFrame) -> DataFrame:
-    """Suppressed although cases were completed (NULL completed read as 0)."""
-    return df.withColumn(
-        "anomalous_percentile",
-        F.col("percentile_suppressed") & (F.coalesce(F.col("completed"), F.lit(0)) > 0),
-    )
-
-
-def add_period_keys(df: DataFrame) -> DataFrame:
-    return (
-        df.withColumn("fiscal_year_start", fiscal_year_start("fiscal_year"))
-        .withColumn("quarter_number", quarter_number("quarter"))
-        .withColumn("period_sort_key", period_sort_key("fiscal_year_start", "quarter_number"))
-    )
-
-
-def flag_disruption(df: DataFrame, years: Iterable[int] = DEFAULT.disruption_years) -> DataFrame:
-    return df.withColumn("covid_flag", F.col("fiscal_year_start").isin(list(years)))
-
-
-def flag_provisional(df: DataFrame, label: str = DEFAULT.provisional_year) -> DataFrame:
-    return df.withColumn("provisional_flag", F.col("fiscal_year") == F.lit(label))
-
-
-def lowercase_columns(df: DataFrame) -> DataFrame:
-    return df.toDF(*[c.lower() for c in df.columns])
-
-
 def check_raw_columns(df: DataFrame) -> None:
     """Fail before cleaning when a raw column is missing or renamed."""
     missing = [c for c in RAW_COLUMNS if c not in df.columns]

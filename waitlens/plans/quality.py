@@ -78,12 +78,19 @@ ANOMALY_KEY = (*NATURAL_KEY, "completed")
 
 
 def anomaly_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Anomalous rows added or resolved, as multiset differences."""
-    o = old.filter(F.col("anomalous_percentile")).select(*ANOMALY_KEY)
-    n = new.filter(F.col("anomalous_percentile")).select(*ANOMALY_KEY)
-    return n.exceptAll(o).withColumn("change", F.lit("added")).unionByName(
-        o.exceptAll(n).withColumn("change", F.lit("resolved"))
-    )
+    """Anomalous rows added or resolved, as multiset differences.
+
+    One signed count per distinct row gives both directions from one pass
+    over each side.
+    """
+
+    def signed(fact: DataFrame, sign: int) -> DataFrame:
+        return fact.filter("anomalous_percentile").select(*ANOMALY_KEY, F.lit(sign).cast("long").alias("_n"))
+
+    more = signed(new, 1).unionByName(signed(old, -1)).groupBy(*ANOMALY_KEY).agg(F.sum("_n").alias("_n")).filter("_n != 0")
+    change = F.when(F.col("_n") > 0, F.lit("added")).otherwise(F.lit("resolved"))
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.abs("_n")))
+    return more.select(*ANOMALY_KEY, change.alias("change"), copies.alias("_copy")).drop("_copy")
 
 
 def release_metrics(fact: DataFrame) -> DataFrame:

@@ -212,11 +212,17 @@ OUTLIER_KEY = ("hospital_name", "health_authority", "procedure_group", "period_s
 
 
 def outlier_changes(prior_fact: DataFrame, new_fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Hospital-procedure-quarters whose outlier verdict changed between releases."""
-    p = V.hospital_outliers(prior_fact, params).select(
+    """Hospital-procedure-quarters whose outlier verdict changed between releases.
+
+    Both releases go through one aggregate, stored once, and are scored
+    among their own peers.
+    """
+    both = prior_fact.withColumn("release", F.lit("prior")).unionByName(new_fact.withColumn("release", F.lit("new")))
+    scored = V.hospital_outliers(both, params, by=("release",))
+    p = scored.filter("release = 'prior'").select(
         *OUTLIER_KEY, F.col("outlier_direction").alias("prior_direction"), F.col("z_score_p50").alias("prior_z")
     )
-    n = V.hospital_outliers(new_fact, params).select(
+    n = scored.filter("release = 'new'").select(
         *OUTLIER_KEY, F.col("outlier_direction").alias("new_direction"), F.col("z_score_p50").alias("new_z")
     )
     j = p.join(n, list(OUTLIER_KEY), "inner").filter(~F.col("prior_direction").eqNullSafe(F.col("new_direction")))

@@ -13,12 +13,14 @@ rows are shuffled once, for their own aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
 from ..functions import measures as M
-from ..functions.rounding import DEC, as_dec, half_away_div, ratio_rounded, sqrt_correct, sqrt_estimate
+from ..functions.rounding import as_dec, half_away_div, ratio_rounded, sqrt_correct, sqrt_estimate
 from ..operators import aggregates as A
 from ..operators import filters as FL
 from ..operators import joins as J
@@ -232,30 +234,33 @@ def procedure_authority_wait_times(fact: DataFrame, params: Params = DEFAULT) ->
 HOSPITAL_KEYS = ("hospital_name", "health_authority", "procedure_group")
 
 
-def hospital_summary(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Per hospital, authority, procedure and quarter: totals and weighted
-    means in tenths (``_p50_t``, ``_p90_t``)."""
-    return A.weighted_percentiles(FL.reportable_rows(fact, params), [*HOSPITAL_KEYS, *PERIOD])
+def hospital_summary(fact: DataFrame, params: Params = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
+    """Per hospital, authority, procedure and quarter (and ``by``): totals and
+    weighted means in tenths (``_p50_t``, ``_p90_t``)."""
+    return A.weighted_percentiles(FL.reportable_rows(fact, params), [*by, *HOSPITAL_KEYS, *PERIOD])
 
 
-def hospital_outliers(fact: DataFrame, params: Params = DEFAULT, shared: bool = True) -> DataFrame:
+def hospital_outliers(fact: DataFrame, params: Params = DEFAULT, shared: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """Hospitals whose weighted median lies more than k standard deviations
     from the unweighted mean of their peers (same procedure and quarter).
 
     With ``shared`` the hospital summary, read by both the peer statistics
     and the output, is materialized once (see :func:`waitlens.session.materialize`);
     without it the definition stays lazy, as for a registered SQL view.
+    ``by`` names columns that keep several fact tables apart, such as one of
+    release names; they come first in the result.
 
     Peer statistics are exact moments of integer tenths, so the mean, the
     standard deviation and the z-score are rounded on their exact values:
-    z² = (n·h − Σt)²·n(n−1) / (n²·(nΣt² − (Σt)²)) is rational, and its
-    rounded square root is fixed with an integer test.  The steps are
-    separate projections so that each generated method stays small.
+    z² = (n·h − Σt)²·(n−1) / (n·(nΣt² − (Σt)²)) is rational, and its
+    rounded square root is fixed with an integer test.  The products fit 38
+    digits up to some hundred million peers; beyond that the job fails.  The
+    steps are separate projections so that each generated method stays small.
     """
-    hs = hospital_summary(fact, params)
+    hs = hospital_summary(fact, params, by)
     hs = materialize(hs) if shared else hs
-    stats = A.peer_moments(hs)
-    s = J.attach_dimension_stats(hs, stats, ("procedure_group", "period_sort_key"))
+    peers = (*by, "procedure_group", "period_sort_key")
+    s = J.attach_dimension_stats(hs, A.peer_moments(hs, peers), peers)
     n = F.col("_n")
     s = s.withColumns(
         {
@@ -267,16 +272,14 @@ def hospital_outliers(fact: DataFrame, params: Params = DEFAULT, shared: bool =
     scorable = (n > 1) & (F.col("_vn") > 0) & F.col("_p50_t").isNotNull()
     s = s.withColumns(
         {
-            "_zn": F.try_multiply(F.try_multiply(F.col("_dev") * F.col("_dev"), F.col("_vd")), F.lit(10000).cast(DEC)),
-            "_zd": F.try_multiply(as_dec(n) * as_dec(n), F.col("_vn")),
-            "_zf": F.col("_dev").cast("double")
-            / (n.cast("double") * F.sqrt(F.col("_vn").cast("double") / F.col("_vd").cast("double"))),
+            "_zn": F.col("_dev") * F.col("_dev") * (as_dec(n) - 1) * 10000,
+            "_zd": as_dec(n) * F.col("_vn"),
         }
     )
     s = s.withColumns(
         {
             "_sk": F.when(n > 1, sqrt_estimate("_vn", "_vd")),
-            "_zk": F.when(scorable & F.col("_zn").isNotNull() & F.col("_zd").isNotNull(), sqrt_estimate("_zn", "_zd")),
+            "_zk": F.when(scorable, sqrt_estimate("_zn", "_zd")),
         }
     )
     s = s.withColumns(
@@ -284,10 +287,7 @@ def hospital_outliers(fact: DataFrame, params: Params = DEFAULT, shared: bool =
             "_std_t": F.when(n > 1, sqrt_correct("_vn", "_vd", "_sk")),
             "_zm": F.when(
                 scorable,
-                F.coalesce(
-                    F.when(F.col("_dev") < 0, -sqrt_correct("_zn", "_zd", "_zk")).otherwise(sqrt_correct("_zn", "_zd", "_zk")),
-                    F.round(F.col("_zf") * 100.0, 0).cast("long"),
-                ),
+                F.when(F.col("_dev") < 0, -sqrt_correct("_zn", "_zd", "_zk")).otherwise(sqrt_correct("_zn", "_zd", "_zk")),
             ),
         }
     )
@@ -295,6 +295,7 @@ def hospital_outliers(fact: DataFrame, params: Params = DEFAULT, shared: bool =
     z = F.col("_z")
     k = params.outlier_threshold
     return s.select(
+        *by,
         *HOSPITAL_KEYS,
         *PERIOD,
         "total_waiting",

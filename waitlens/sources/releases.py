@@ -73,47 +73,24 @@ def final_files_in_order(files: DataFrame) -> list[tuple[str, object]]:
     return [(r["file_name"], r["published_at"]) for r in rows]
 
 
-def current_release(files: DataFrame) -> str:
-    """The final file with the latest published_at."""
-    finals = final_files_in_order(files)
-    if not finals:
-        raise ValueError("the register lists no final release")
-    return finals[-1][0]
-
-
-def prior_release(files: DataFrame, current: str | None = None) -> str:
-    """The final file published just before ``current`` (default: the current release)."""
-    finals = final_files_in_order(files)
-    current = current or finals[-1][0]
-    names = [f for f, _ in finals]
-    i = names.index(current)
-    if i == 0:
-        raise ValueError(f"no final release precedes {current}")
-    return names[i - 1]
-
-
 def rows_of(raw: DataFrame, file_name: str) -> DataFrame:
     """The raw rows of one file (a pushed-down equality filter)."""
     return raw.filter(F.col(SOURCE_FILE) == F.lit(file_name))
 
 
-SPREAD_KEYS = ("HOSPITAL_NAME", "FISCAL_YEAR", "QUARTER", "PROCEDURE_GROUP")
+#: Setting: number of tasks that clean a release (unset: one per part of the files).
+CLEANING_TASKS_CONF = "spark.waitlens.cleaningTasks"
 
 
-def spread(df: DataFrame, keys=SPREAD_KEYS) -> DataFrame:
-    """Hash-spread a narrow input over the cluster's task slots.
+def dealt_out(df: DataFrame) -> DataFrame:
+    """The rows dealt to as many tasks as ``spark.waitlens.cleaningTasks`` says.
 
-    A release file is stored as one Parquet row group, so the scan of one
-    small file is a single task.  When the scan has fewer splits than the
-    cluster has slots, the rows are hash-partitioned (deterministically, by
-    labels) so cleaning and the partial aggregates run on every core.  A
-    large input already has more splits than slots and is left alone: no
-    extra shuffle at scale.
+    A file with a single row group is read by one task.  If releases are
+    stored like that, the setting lets all cores clean them, for one more
+    shuffle.  Unset, rows are cleaned where they are read.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, *[F.col(k) for k in keys if k in df.columns])
+    tasks = df.sparkSession.conf.get(CLEANING_TASKS_CONF, None)
+    return df.repartition(int(tasks), *df.columns) if tasks else df
 
 
 class ReleaseFolder:
@@ -164,7 +141,7 @@ class ReleaseFolder:
 
     def rows(self, file_name: str | None = None) -> DataFrame:
         """Raw rows of one file, by default the current release."""
-        return spread(rows_of(self.raw, file_name or self.current))
+        return dealt_out(rows_of(self.raw, file_name or self.current))
 
     def fact(self, file_name: str | None = None) -> DataFrame:
         """clean_fact of one file, by default the current release."""
@@ -174,4 +151,4 @@ class ReleaseFolder:
         return self.fact(self.prior)
 
     def loaded_facts(self) -> DataFrame:
-        return spread(read_loaded_facts(self.spark, self.folder), ("hospital_name", "fiscal_year", "quarter"))
+        return dealt_out(read_loaded_facts(self.spark, self.folder))

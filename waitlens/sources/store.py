@@ -105,6 +105,20 @@ class VersionedFolder:
         return self.spark.read.schema(schema).parquet(path)
 
 
+def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType, source: str = "parquet", **options: str) -> None:
+    """Make table ``name`` of the current database show the files in ``path``.
+
+    The catalog changes the location in one step, so readers find either all
+    of the old rows or all of the new ones.
+    """
+    table = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source=source, schema=schema, **options)
+
+
 @dataclass
 class StagedRun:
     """Data folders written by one run, not yet part of any snapshot."""

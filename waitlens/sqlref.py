@@ -100,11 +100,6 @@ PRIOR_FACT = fact_sql(PRIOR_FILE)
 PERIOD = "fiscal_year, fiscal_year_start, quarter, quarter_number, period_sort_key, covid_flag, provisional_flag"
 
 
-def rows_sql(file_expr: str = CURRENT_FILE) -> str:
-    """Raw rows of one file."""
-    return f"SELECT * FROM release_rows WHERE source_file = {file_expr}"
-
-
 def is_rollup_sql() -> str:
     return (
         f"(coalesce({trim('HOSPITAL_NAME')}, 'nan') = 'All Facilities' OR coalesce({trim('PROCEDURE_GROUP')}, 'nan') = 'All Procedures'"

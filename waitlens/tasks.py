@@ -37,7 +37,7 @@ def fact_store(spark: SparkSession, tables_dir: str, name: str = "fact_surgical_
 
 
 def csv_export(spark: SparkSession, tables_dir: str, name: str = "fact_surgical_waits_csv") -> CsvExport:
-    return CsvExport(spark, f"{output_root(spark, tables_dir)}/{name}")
+    return CsvExport(spark, f"{output_root(spark, tables_dir)}/{name}", table=name)
 
 
 def _rf(spark: SparkSession, tables_dir: str) -> ReleaseFolder:
