@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import sqlref as SQ
@@ -255,6 +255,80 @@ def reclassified_procedure_candidates(fact: DataFrame, params: Params = DEFAULT)
     )
 
 
+FACILITY_PROCEDURE = ("health_authority", "hospital_name", "procedure_group")
+
+
+def facility_reporting_gaps(fact: DataFrame) -> DataFrame:
+    """Per facility and procedure: when reporting began and ended, the quarters
+    missing in between, and whether it stopped before the latest quarter.
+
+    Any fact row reports its quarter, whatever its measures.  A group collects
+    its distinct quarters only, four a year at most.
+    """
+    held = fact.groupBy(*FACILITY_PROCEDURE).agg(
+        F.min("period_sort_key").alias("first_period"),
+        F.max("period_sort_key").alias("last_period"),
+        F.collect_set("period_sort_key").alias("_held"),
+    )
+
+    def running(period: str) -> Column:  # quarters since year 0
+        return F.floor(F.col(period) / 10) * 4 + F.col(period) % 10 - 1
+
+    every = F.transform(
+        F.sequence(running("first_period"), running("last_period")), lambda i: (F.floor(i / 4) * 10 + i % 4 + 1).cast("int")
+    )
+    latest = fact.agg(F.max("period_sort_key")).scalar()
+    return held.withColumn("missing_periods", F.array_except(every, "_held")).select(
+        *FACILITY_PROCEDURE,
+        "first_period",
+        "last_period",
+        F.size("_held").cast("long").alias("reported_quarters"),
+        F.size("missing_periods").cast("long").alias("missing_quarters"),
+        "missing_periods",
+        (F.col("last_period") < latest).alias("stopped"),
+    )
+
+
+def late_reported_rows(prior: DataFrame, new: DataFrame) -> DataFrame:
+    """Per quarter that the prior release covered: how many of the new rows are
+    unchanged, revised, reported late, or under a label the prior release lacks.
+
+    Both releases are counted together per distinct row, then per natural key.
+    """
+    measures = [c for c, _ in _VALUES]
+
+    def side(df: DataFrame, is_new: int) -> DataFrame:
+        return df.select(*NATURAL_KEY, "period_sort_key", *measures, F.lit(is_new).cast("long").alias("_new"))
+
+    per_row = side(new, 1).unionByName(side(prior, 0)).groupBy(*NATURAL_KEY, "period_sort_key", *measures).agg(
+        F.sum("_new").alias("_n"), (F.min("_new") == 0).alias("_known")
+    )
+    per_key = per_row.groupBy(*NATURAL_KEY, "period_sort_key").agg(
+        F.sum("_n").alias("_n"),
+        F.sum(F.when(F.col("_known"), F.col("_n")).otherwise(0)).alias("_same"),
+        F.max("_known").alias("_known"),
+        F.sum(F.when(F.col("_n") > 0, F.col("waiting") * F.col("_n"))).alias("_waiting"),
+    )
+    hospitals = prior.select("health_authority", "hospital_name").distinct().withColumn("_hospital", F.lit(True))
+    procedures = prior.select("procedure_group").distinct().withColumn("_procedure", F.lit(True))
+    covered = per_key.filter((F.col("_n") > 0) & (F.col("period_sort_key") <= prior.agg(F.max("period_sort_key")).scalar()))
+    rows = covered.join(hospitals, ["health_authority", "hospital_name"], "left").join(procedures, "procedure_group", "left")
+    labels_known = F.col("_hospital").isNotNull() & F.col("_procedure").isNotNull()
+    late = ~F.col("_known") & labels_known
+
+    def total(condition: Column, value: str | Column = "_n") -> Column:
+        return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value).otherwise(0))
+
+    return rows.groupBy("period_sort_key").agg(
+        F.sum("_n").alias("new_rows"),
+        total(late).alias("late_rows"),
+        total(~F.col("_known") & ~labels_known).alias("new_label_rows"),
+        total(F.col("_known"), F.col("_n") - F.col("_same")).alias("revised_rows"),
+        F.sum("_same").alias("unchanged_rows"),
+        F.sum(F.when(late, F.col("_waiting"))).alias("late_waiting"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over the raw tables (for tests).
 _T50 = SQ.tenths("percentile_comp_50th")

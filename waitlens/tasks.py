@@ -256,6 +256,15 @@ def persistent_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.persistent_outliers(V.hospital_outliers(_rf(spark, tables_dir).fact()))
 
 
+def facility_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.facility_reporting_gaps(_rf(spark, tables_dir).fact())
+
+
+def late_reported_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rf = _rf(spark, tables_dir)
+    return R.late_reported_rows(rf.prior_fact(), rf.fact())
+
+
 # -- jobs that store --------------------------------------------------------
 def _release_meta(rf: ReleaseFolder) -> dict:
     published = dict(rf.final_files())[rf.current]
