@@ -205,13 +205,32 @@ def connect(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _links(group: pa.Table) -> pa.Table:
-    rows, sets = group.column("row").to_pylist(), []
-    for w in word_blocks(group.column("text"), True):
-        shingles, bounds = shingle_sets(w)
-        sets += [shingles[a:b] for a, b in zip(bounds, bounds[1:])]
-    links = connect(sets)
-    return pa.table([pa.array([rows[a] for a, _ in links], pa.int64()), pa.array([rows[b] for _, b in links], pa.int64())], names=["a", "b"])
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From documents in order of their group of candidates: the links within each group."""
+    group, rows, sets = None, [], []
+
+    def linked() -> list[tuple[int, int]]:
+        return [(rows[a], rows[b]) for a, b in connect(sets)]
+
+    for whole in batches:
+        for k in range(0, len(whole), 1000):
+            batch, links = whole.slice(k, 1000), []
+            each = zip(batch.column("row").to_pylist(), *(batch.column(c).to_pylist() for c in ("component", "one", "two")))
+            for w in word_blocks(batch.column("text"), True):
+                shingles, bounds = shingle_sets(w)
+                for a, b in zip(bounds, bounds[1:]):
+                    row, *its_group = next(each)
+                    if its_group != group:
+                        links += linked()
+                        group, rows, sets = its_group, [], []
+                    rows.append(row)
+                    sets.append(shingles[a:b])
+            yield _edges(links)
+    yield _edges(linked())
+
+
+def _edges(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -233,7 +252,8 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(F.col("node").alias("row"), "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
     )
-    links = pairs.join(rows.select("row", "text"), "row").groupBy("component", "one", "two").applyInArrow(_links, "a long, b long")
+    group = ["component", "one", "two"]
+    links = pairs.join(rows.select("row", "text"), "row").repartition(*group).sortWithinPartitions(*group).mapInArrow(_links, "a long, b long")
     found = components(links).withColumnRenamed("node", "row")
     named = stored(rows.mapInArrow(_sizes, "row long, doc_id long, n_shingles long").join(found, "row", "left"), "sizes")
     smallest = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
