@@ -12,11 +12,15 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .config import DEFAULT
+from .operators.cleaning import clean_fact as clean
+from .plans import continuity as C
 from .plans import jobs as JB
 from .plans import profiling as P
 from .plans import quality as Q
+from .plans import regional as RG
 from .plans import reports as R
 from .plans import views as V
 from .session import workspace
@@ -265,6 +269,44 @@ def late_reported_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.late_reported_rows(rf.prior_fact(), rf.fact())
 
 
+def regional_average_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RG.regional_average_coverage(_rf(spark, tables_dir).fact())
+
+
+def mix_adjusted_regional_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RG.mix_adjusted_regional_waits(_rf(spark, tables_dir).fact())
+
+
+def wait_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RG.wait_change_drivers(_rf(spark, tables_dir).fact())
+
+
+def waiting_list_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RG.waiting_list_flow(_rf(spark, tables_dir).fact())
+
+
+def renamed_hospitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rf = _rf(spark, tables_dir)
+    return C.renamed_hospitals(rf.prior_fact(), rf.fact())
+
+
+# Label of the release that the table of the previous load was made from.
+LOADED_LABEL = "2024/25 Q2"
+
+
+def fact_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facts of the previous load and of each final release, with the times they were current."""
+    rf = _rf(spark, tables_dir)
+    loaded = rf.files.filter((F.col("status") == "final") & (F.col("release_label") == LOADED_LABEL)).agg(F.max("published_at")).first()[0]
+    held = {r[0] for r in rf.raw.select("source_file").distinct().collect()}  # one row a release
+    finals = [(name, at) for name, at in rf.final_files() if name in held]
+    place = F.create_map(*[F.lit(v) for k, (name, _) in enumerate(finals) for v in (name, k + 1)])
+    columns = [*C.NATURAL_KEY, *C.MEASURES]
+    released = clean(rf.raw.filter(F.col("source_file").isin([name for name, _ in finals])), keep_source=True)
+    versions = released.select(*columns, place[F.col("source_file")].alias("release")).union(rf.loaded_facts().select(*columns, F.lit(0)))
+    return C.fact_version_history(versions, [loaded, *[at for _, at in finals]])
+
+
 # -- jobs that store --------------------------------------------------------
 def _release_meta(rf: ReleaseFolder) -> dict:
     published = dict(rf.final_files())[rf.current]
