@@ -3,9 +3,12 @@
 Vectors are grouped around centroids, and each centroid has a list of the
 vectors near to it.  A vector that lies between centroids is put on several
 lists, so that a search need not visit them all.  The centroids are few enough
-for memory; a graph that links each to its nearest ones finds those close to a
-vector.  A query then reads the lists whose centroid is not much farther away
-than the nearest one.
+for memory, so each vector is compared with all of them.
+
+A query reads the lists with the nearest centroids.  How many it must read
+depends on the vectors and grows with the table, so it is measured: some
+queries are compared with all vectors, and all queries read as many lists as
+hold the wanted share of the neighbours found in this way.
 
 Lists that hold more vectors than others, for instance thousands of copies of
 one, are divided, and their parts are searched by different tasks.
@@ -14,21 +17,22 @@ one, are divided, and their parts are searched by different tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .tables import stored
+
 #: Vectors of a list, on average.
 LIST_SIZE = 256
 #: Vectors from which the centroids are fitted, at most; there are at most an eighth as many centroids.
 SAMPLE = 50_000
 #: A vector goes on the lists of up to so many centroids, within this ratio of the nearest distance.
 COPIES, COPY_RATIO = 3, 1.05
-#: A query reads up to so many lists, within this ratio of the nearest distance.
-PROBES, PROBE_RATIO = 128, 1.3
+#: Share of the true neighbours that the lists read must hold, measured on so many queries.
+RECALL, TRIALS = 0.95, 256
 #: Most vectors, and most queries, of one task's part of a list.
 PART = 20_000
 
@@ -37,51 +41,25 @@ def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.maximum((x * x).sum(1)[:, None] - 2 * (x @ y.T) + (y * y).sum(1)[None], 0)
 
 
-@dataclass
-class CentroidGraph:
-    """Centroids, each linked to its nearest ones and to a few at random, which join distant regions."""
-
-    centroids: np.ndarray
-    links: np.ndarray
-    entries: np.ndarray
-
-    @classmethod
-    def build(cls, centroids: np.ndarray, links: int = 24, jumps: int = 4) -> CentroidGraph:
-        n, random = len(centroids), np.random.default_rng(1)
-        near = [np.argsort(_distances(centroids[k : k + 1024], centroids), axis=1)[:, : links + 1] for k in range(0, n, 1024)]
-        return cls(centroids, np.hstack([np.vstack(near), random.integers(0, n, (n, jumps))]), random.permutation(n)[: max(32, int(n**0.5))])
-
-    def nearest(self, x: np.ndarray, m: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``m`` centroids near to each vector, nearest first, and their distances (squared; inf: none)."""
-        m = min(m, len(self.centroids))
-        every = np.broadcast_to(self.entries, (len(x), len(self.entries)))
-        found, far = self._best(every, _distances(x, self.centroids[self.entries]), m)
-        opened = np.zeros((len(x), len(self.centroids)), bool)
-        rows = np.arange(len(x))[:, None]
-        while True:
-            waiting = np.where(opened[rows, found] | np.isinf(far), np.inf, far)
-            next_ = np.argsort(waiting, axis=1)[:, :4]
-            live = np.isfinite(np.take_along_axis(waiting, next_, 1))
-            if not live.any():
-                return found, far
-            chosen = np.take_along_axis(found, next_, 1)
-            opened[rows, chosen] = True
-            new = self.links[chosen].reshape(len(x), -1)
-            gap = self.centroids[new] - x[:, None]
-            away = np.where(np.repeat(live, self.links.shape[1], axis=1), np.einsum("ijk,ijk->ij", gap, gap), np.inf)
-            found, far = self._best(np.hstack([found, new]), np.hstack([far, away]), m)
-
-    @staticmethod
-    def _best(ids: np.ndarray, far: np.ndarray, m: int) -> tuple[np.ndarray, np.ndarray]:
-        order = np.lexsort((far, ids), axis=1)
-        ids, far = np.take_along_axis(ids, order, 1), np.take_along_axis(far, order, 1).copy()
-        far[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
-        order = np.argsort(far, axis=1, kind="stable")[:, :m]
-        ids, far = np.take_along_axis(ids, order, 1), np.take_along_axis(far, order, 1)
-        if ids.shape[1] < m:
-            pad = ((0, 0), (0, m - ids.shape[1]))
-            ids, far = np.pad(ids, pad), np.pad(far, pad, constant_values=np.inf)
-        return ids, far
+def _closeness(x: np.ndarray, y: np.ndarray, penalty: np.ndarray | float = 0.0) -> np.ndarray:
+    """Squared distances less each ``x``'s own square, which does not change their order."""
+    out = x @ (-2 * y.T)
+    out += (y * y).sum(1) + penalty
+    return out
+
+
+def close_lists(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centroids of each vector, nearest first, and whether it goes on their lists."""
+    found = np.argpartition(_closeness(x, centroids), min(COPIES, len(centroids)) - 1, axis=1)[:, :COPIES]
+    far = np.sqrt(((centroids[found] - x[:, None]) ** 2).sum(2))
+    order = np.lexsort((found, far), axis=1)
+    found, far = np.take_along_axis(found, order, 1), np.take_along_axis(far, order, 1)
+    return found, far <= COPY_RATIO * far[:, :1] + 1e-6
+
+
+def all_lists(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """All centroids for each vector, nearest first."""
+    return np.argsort(_closeness(x, centroids), axis=1, kind="stable")
 
 
 def fit_centroids(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -90,13 +68,13 @@ def fit_centroids(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     centroids = x[random.permutation(len(x))[:k]].copy()
     penalty = np.zeros(len(centroids), x.dtype)
     for _ in range(rounds):
-        nearest = np.concatenate([(_distances(x[i : i + 4096], centroids) + penalty).argmin(1) for i in range(0, len(x), 4096)])
+        nearest = np.concatenate([_closeness(x[i : i + 1024], centroids, penalty).argmin(1) for i in range(0, len(x), 1024)])
         held = np.bincount(nearest, minlength=len(centroids))
         total = np.zeros_like(centroids)
         np.add.at(total, nearest, x)
-        centroids = np.where(held[:, None] > 0, total / np.maximum(held, 1)[:, None], x[random.integers(0, len(x), len(centroids))])
+        centroids = np.where(held[:, None] > 0, total / np.maximum(held, 1)[:, None].astype(x.dtype), x[random.integers(0, len(x), len(centroids))])
         penalty += 0.02 * (held / max(1.0, held.mean()) - 1).clip(-1, 4).astype(x.dtype)
-    return centroids
+    return centroids.astype(x.dtype)
 
 
 def usable(rows: DataFrame, column: str) -> DataFrame:
@@ -113,19 +91,44 @@ def _matrix(column: pa.Array, kind: type) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
 
 
+def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
+    """``query`` (place in ``queries``) and ``row`` of the ``k`` nearest of all vectors; each task compares its own."""
+    asked, own = _matrix(queries.column("vector"), np.float64), queries.column("row").to_numpy()
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        far, rows = np.full((len(own), k), np.inf), np.full((len(own), k), -1)
+        for whole in batches:
+            for i in range(0, len(whole), 4096):
+                batch = whole.slice(i, 4096)
+                row = batch.column("row").to_numpy()
+                away = _distances(asked, _matrix(batch.column("vector"), np.float64))
+                away[own[:, None] == row] = np.inf
+                far, rows = np.hstack([far, away]), np.hstack([rows, np.broadcast_to(row, away.shape)])
+                best = np.argpartition(far, k - 1, axis=1)[:, :k]
+                far, rows = np.take_along_axis(far, best, 1), np.take_along_axis(rows, best, 1)
+        query, place = np.nonzero(np.isfinite(far))
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(rows[query, place]), pa.array(far[query, place])], ["query", "row", "far"])
+
+    found = vectors.select("row", "vector").mapInArrow(closest, "query long, row long, far double")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("far", "row"))
+    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query", "row")
+
+
 def search(
     vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding",
-    list_size: int = LIST_SIZE, probes: int = PROBES, probe_ratio: float = PROBE_RATIO,
+    list_size: int = LIST_SIZE, recall: float = RECALL,
 ) -> DataFrame:
     """The ``k`` nearest vectors of each query: ``query_id``, ``rank``, ``vec_id``, ``score`` (Euclidean).
 
     ``queries`` are rows of ``vectors`` and do not find themselves.  All rows
     are indexed; null, zero and non-finite vectors take no part.  Equal
-    distances go by smaller id.  A query reads lists that hold at least 4 ``k``
-    vectors, so it has ``k`` results if there are so many vectors.
+    distances go by smaller id.  The lists read hold the share ``recall`` of the
+    true neighbours, as measured on a sample of the queries, and at least 4
+    ``k`` vectors, so a query has ``k`` results if there are so many vectors.
     """
     spark = vectors.sparkSession
     every = usable(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector")), "vector")
+    every = stored(every, "vectors")  # so that a row keeps its number
     n = every.count()
     result = "query_id long, rank int, vec_id long, score double"
     if not n:
@@ -134,33 +137,50 @@ def search(
     sample = every.filter(F.pmod(F.xxhash64("row"), F.lit(1 << 20)) < share * (1 << 20)).select("vector").limit(SAMPLE).toArrow()
     x = _matrix(sample.column(0), np.float32)
     lists = max(1, min(len(x) // 8, -(-n // list_size)))
-    graph = spark.sparkContext.broadcast(CentroidGraph.build(fit_centroids(x, lists)))
+    centroids = spark.sparkContext.broadcast(fit_centroids(x, lists))
+
+    def on_lists(choose):
+        """Repeat each row for the lists that ``choose`` gives for its vector."""
 
-    def near(m: int, ratio: float, least: np.ndarray | None = None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for i in range(0, len(whole), 512):
                     batch = whole.slice(i, 512)
-                    found, far = graph.value.nearest(_matrix(batch.column("vector"), np.float32), m)
-                    keep = np.sqrt(far) <= ratio * np.sqrt(far[:, :1]) + 1e-6
-                    if least is not None:
-                        before = np.cumsum(least[found], axis=1) - least[found]
-                        keep |= (before < 4 * k + 4) & np.isfinite(far)
+                    found, keep = choose(_matrix(batch.column("vector"), np.float32))
                     row, place = np.nonzero(keep)
                     own = batch.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found[row, place]), pa.array(place == 0)], [*own.schema.names, "list", "first"])
 
         return run
 
+    def close_by(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return close_lists(x, centroids.value)
+
     kind = every.schema["vector"].dataType.simpleString()
     schema = f"row long, vec_id long, vector {kind}, list long, first boolean"
-    posted = every.mapInArrow(near(COPIES, COPY_RATIO), schema)
+    posted = every.mapInArrow(on_lists(close_by), schema)
     sizes = {r["list"]: r for r in posted.groupBy("list").agg(F.count("*").alias("n"), F.count_if("first").alias("own")).collect()}
     own = np.array([sizes[c]["own"] if c in sizes else 0 for c in range(lists)], np.int64)
     asked = usable(queries.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector")), "vector") if queries is not None else None
     # A query is known by its row, so that it does not find itself but does find its copies.
     asked = every.join(asked.select("vec_id").distinct(), "vec_id", "left_semi").select("row", "vec_id", "vector")
-    asked = asked.mapInArrow(near(max(probes, 1), probe_ratio, own), schema).drop("first")
+
+    trials = asked.select("row", "vector").orderBy(F.xxhash64("row")).limit(TRIALS).toArrow()
+    read = 1
+    if len(trials):
+        true = every.join(F.broadcast(exact_neighbours(every, trials, k)), "row").select("query", "row", "vector")
+        held = true.mapInArrow(on_lists(close_by), f"query long, row long, vector {kind}, list long, first boolean").select("query", "row", "list").toPandas()
+        turn = np.argsort(all_lists(_matrix(trials.column("vector"), np.float32), centroids.value), axis=1)
+        held["reads"] = turn[held["query"], held["list"]] + 1
+        reads = np.sort(held.groupby(["query", "row"])["reads"].min().to_numpy())
+        read = int(reads[int(np.ceil(recall * len(reads))) - 1]) if len(reads) else 1
+
+    def to_read(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = all_lists(x, centroids.value)
+        before = np.cumsum(own[found], axis=1) - own[found]
+        return found, (np.arange(lists) < read) | (before < 4 * k + 4)
+
+    asked = asked.mapInArrow(on_lists(to_read), schema).drop("first")
     visits = {r["list"]: r["n"] for r in asked.groupBy("list").agg(F.count("*").alias("n")).collect()}
 
     parts = spark.createDataFrame([(c, -(-sizes[c]["n"] // PART), -(-visits.get(c, 1) // PART)) for c in sizes], "list long, parts long, blocks long")
@@ -176,13 +196,21 @@ def search(
         out = []
         if len(these) and len(those):
             y, row, ids = _matrix(those.column("vector"), np.float64), those.column("row").to_numpy(), those.column("vec_id").fill_null(-1).to_numpy()
-            for q, own_row, own_id in zip(_matrix(these.column("vector"), np.float64), these.column("row").to_pylist(), these.column("vec_id").to_pylist()):
-                away = np.sqrt(((y - q) ** 2).sum(1))
-                away[row == own_row] = np.inf
-                close = np.flatnonzero(away <= np.partition(away, min(k, len(away) - 1))[min(k, len(away) - 1)])
-                close = close[np.lexsort((ids[close], away[close]))][:k]
-                out += [(own_row, own_id, int(row[c]), int(ids[c]), float(away[c])) for c in close if np.isfinite(away[c])]
-        columns = list(zip(*out)) if out else [[]] * 5
+            x, own_row, own_id = _matrix(these.column("vector"), np.float64), these.column("row").to_numpy(), these.column("vec_id").fill_null(-1).to_numpy()
+            last, length, block = min(k, len(y) - 1), (y * y).sum(1).max(), max(1, (1 << 18) // len(y))
+            for i in range(0, len(x), block):
+                # The product is inexact, so what may be among the nearest is measured again.
+                away = _distances(x[i : i + block], y)
+                slack = 1e-12 * (length + (x[i : i + block] ** 2).sum(1))
+                q, c = np.nonzero(away <= (np.partition(away, last, axis=1)[:, last] + slack)[:, None])
+                q, c = q[own_row[i + q] != row[c]], c[own_row[i + q] != row[c]]
+                score = np.sqrt(((y[c] - x[i + q]) ** 2).sum(1))
+                order = np.lexsort((ids[c], score, q))
+                q, c, score = q[order], c[order], score[order]
+                best = np.arange(len(q)) - np.searchsorted(q, q) < k
+                q, c = i + q[best], c[best]
+                out.append((own_row[q], own_id[q], row[c], ids[c], score[best]))
+        columns = [np.concatenate(c) for c in zip(*out)] if out else [[]] * 5
         return pa.table([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.float64()])], names=["query", "query_id", "row", "vec_id", "score"])
 
     key = ["list", "part", "block"]
