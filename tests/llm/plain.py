@@ -7,6 +7,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import permutations
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -136,3 +137,74 @@ def benchmark_overlap(docs, items, size: int = 10):
                     hit.update(range(k, k + n))
         rows.append((i, len(own), len(hit), len(names), digest(",".join(sorted(names))), bool(hit)))
     return rows
+
+
+def license_places(text: str | None, phrases: dict[str, str]) -> tuple[int, list[tuple[str, int]]]:
+    """Number of words, and label and place of each phrase whose words stand in a row."""
+    own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+    places = [(label, k) for p, label in phrases.items() for k in range(len(own)) if own[k : k + len(p.split())] == p.split()]
+    return len(own), sorted(places)
+
+
+def notice_labels(text: str | None, notices: dict[str, str], share: float) -> list[str]:
+    """Labels of notices of whose distinct words a run as long as the notice holds enough."""
+    own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+    found = set()
+    for notice, label in notices.items():
+        words = notice.split()
+        if any(len(set(own[k : k + len(words)]) & set(words)) >= share * len(set(words)) - 1e-9 for k in range(len(own))):
+            found.add(label)
+    return sorted(found)
+
+
+def filter_audit(docs, labels):
+    """Rows of part, order, step and counts; ``docs`` are id, text and part, ``labels`` id, quality and toxic."""
+    good, toxic = ({i for i, *marks in labels if i is not None and marks[k] == 1} for k in (0, 1))
+    first = {}
+    for i, text, _ in docs:
+        if i is not None:
+            first[text or ""] = min(i, first.get(text or "", i))
+    fails = []
+    for i, text, _ in docs:
+        text = text or ""
+        own = words(text, lower=False)
+        fails.append({
+            x for x, bad in zip("ABCDE", (
+                len(own) < 100, 100 * len(set(own)) < 80 * len(own), 100 * len(re.findall("[A-Z]", text)) > 10 * len(text),
+                re.search(r"[#$%&*|]", text) is not None, i is not None and first[text] < i,
+            )) if bad
+        })
+    rows = {}
+    for order in permutations("ABCDE"):
+        for (i, _, part), own in zip(docs, fails):
+            gone = False
+            for step, x in enumerate(order, 1):
+                counts = rows.setdefault((part or "", "".join(order), step), [0] * 6)
+                here = x in own and not gone
+                for k, hit in enumerate((not gone and not here, here, x in own and gone, own == {x}, here and i in good, here and i in toxic)):
+                    counts[k] += hit
+                gone |= here
+    total = Counter()
+    for (part, order, step), counts in rows.items():
+        total[part, order[step - 1]] += counts[1]
+    return [(*key, *counts, total[key[0], key[1][key[2] - 1]]) for key, counts in rows.items()]
+
+
+def runs(own: list) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of each stretch with at least three periods and 24 words."""
+    found = {}
+    for period in range(1, len(own) // 3 + 1):
+        start = 0
+        while start < len(own) - period:
+            end = start
+            while end < len(own) - period and own[end] == own[end + period]:
+                end += 1
+            if end + period - start >= max(24, 3 * period):
+                found.setdefault((start, end + period - start), period)
+            start = max(end, start + 1)
+    return sorted(((*place, period) for place, period in found.items()), key=lambda r: (r[0], r[2]))
+
+
+def collapsed(own: list, found: list[tuple[int, int, int]]) -> list:
+    gone = {k for start, length, period in found for k in range(start + period, start + length)}
+    return [w for k, w in enumerate(own) if k not in gone]

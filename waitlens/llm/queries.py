@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import credentials, decontaminate, language, maxent, near_copies, neighbours, packing, personal_data, repeats, token_files
+from . import credentials, decontaminate, filter_audit, language, licenses, maxent, near_copies, neighbours, packing, periodic, personal_data, repeats, token_files
 from .tables import fold_of, new_folder
 
 
@@ -77,3 +77,34 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", fold_of("doc_id", 4) == 2)
     model = language.fit(docs.filter(~F.col("held_out")))
     return language.identify(docs, model, "doc_id", "text", "held_out").select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The license phrases and notices in each document, and where the phrases stand."""
+    found = licenses.find_licenses(_table(spark, tables_dir, "documents"))
+    starts = F.transform("phrases", lambda x: x["start"])
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    named, noted = (F.transform(column, lambda x: x["label"]) for column in ("phrases", "notices"))
+    share = F.array_max(F.transform(F.concat("phrases", "notices"), lambda x: x["share"]))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        listed(named).alias("base_labels"), listed(F.concat(named, noted)).alias("labels"), F.coalesce(share, F.lit(0.0)).alias("score"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each language in every order they could run in."""
+    return filter_audit.audit(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), F.col("lang"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The strongest run of repeated words in each document, with digests of all runs and of the text without them."""
+    found = periodic.collapse_runs(docs)
+    # More periods come first, then the earlier start and the shorter period.
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"], r["period"], r["length"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), F.array_join(lines, "").alias("lines"), "kept")
+    return rows.select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period", F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
