@@ -63,7 +63,9 @@ def components(edges: DataFrame) -> DataFrame:
     changes.  A round shuffles as many rows as there are edges; nothing is
     collected.
     """
-    edges = stored(edges.select("a", "b").mapInArrow(_shorter, "a long, b long").distinct(), "edges")
+    # All edges of a node meet in one task, so that each node leaves it with one.
+    edges = edges.select("a", "b").repartition("a").distinct()
+    edges = stored(edges.mapInArrow(_shorter, "a long, b long").distinct(), "edges")
     before = _state(edges)
     while True:
         edges = stored(_small_star(_large_star(edges)), "edges")
