@@ -45,7 +45,7 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
     for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text):
         out.append(("email", *m.span()))
     for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
-        if all(int(x) <= 255 for x in m[0].split(".")):
+        if all(len(x) <= 3 and int("0" + x) <= 255 for x in (part.lstrip("0") for part in m[0].split("."))):
             out.append(("ip", *m.span()))
     for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
         digits = re.sub(r"\D", "", m[0])

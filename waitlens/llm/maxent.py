@@ -155,12 +155,14 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_col
     rows = numbered(docs, id_column, text_column, held_out.alias("held_out"))
     training = rows.filter(~F.col("held_out"))
     counts = stored(word_counts(training), "word-counts")
-    classes = {r["shared"]: r for r in counts.filter(F.col("word") != int(END.view(np.int64))).groupBy("shared").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
+    is_end = F.col("word") == int(END.view(np.int64))
+    sums = counts.groupBy(is_end.alias("end"), F.when(~is_end, F.col("shared")).alias("shared")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
+    classes = {r["shared"]: r for r in sums if not r["end"]}
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     word, n, shared = (top.column(c).to_numpy() for c in ("word", "n", "shared"))
     word = word.view(np.uint64)
     end = word == END
-    ends = int(n[end].sum())
+    ends = sum(r["n"] for r in sums if r["end"])
     total = ends + sum(r["n"] for r in classes.values())
     distinct = int(ends > 0) + sum(r["words"] for r in classes.values())
     own = np.flatnonzero(~end)[:OWN_CLASS]

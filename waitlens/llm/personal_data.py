@@ -69,7 +69,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of all that the patterns find, in that order."""
     out = [(0, *s) for s in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")):
+        if all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split("."))):
             out.append((1, *m.span()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")

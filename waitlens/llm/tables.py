@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir, workspace
 
 
+#: The least number of splits that files are read in.
+SPLITS = "spark.sql.files.minPartitionNum"
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new folder that all executors share: in the checkpoint folder the
     cluster names, or else in the session's workspace."""
@@ -32,8 +36,13 @@ def numbered(docs: DataFrame, id_column: str, text_column: str, *more: str) -> D
     """Columns ``row``, ``doc_id``, ``text`` and ``more``, and no others.
 
     ``row`` tells rows with the same id apart.  It follows from a row's place
-    in the table's files, so each reading of a stored table gives the same.
+    in the splits of the table's files.  Spark sizes these by the cores it has
+    when a job starts; as executors may come and go between the jobs that read
+    the table, the session keeps to the number it has now.
     """
+    spark = docs.sparkSession
+    if spark.conf.get(SPLITS, None) is None:
+        spark.conf.set(SPLITS, spark.sparkContext.defaultParallelism)
     return docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(id_column).cast("long").alias("doc_id"),

@@ -12,6 +12,7 @@ whole corpus follow from the files' totals, one number a file.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -42,8 +43,8 @@ class Encoder:
 
     Such a tokenizer always begins a new token at a single space, so the ids of
     a text are those of its words in a row, each with the space before it.
-    Texts with double or trailing spaces, or with a space amid other white
-    space, are encoded whole.
+    Texts with double or trailing spaces, with a space amid other white space,
+    or with the name of a special token are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -51,7 +52,9 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = True  # words are learnt as ordinary text
+        self.whole = Tokenizer.from_file(tokenizer_file)
+        self.names = [token.content.encode() for token in self.whole.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[k for token, k in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level BPE writes a space
@@ -69,6 +72,10 @@ class Encoder:
     def plain(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def named(self, raw: bytes) -> list[int]:
+        """Places of names of special tokens."""
+        return [m.start() for name in self.names for m in re.finditer(re.escape(name), raw)]
+
     def learn(self, keys: list[int], words: list[str], spaced: np.ndarray) -> None:
         """Encode new words: those after a space all in one text, which is cut again where tokens begin with one."""
         alone = np.flatnonzero(~spaced).tolist()
@@ -112,6 +119,7 @@ class Encoder:
             double = amid_space(raw)
             odd = np.zeros(len(begins) - 1, bool)
             odd[np.searchsorted(begins, double, "right") - 1] = True  # two texts that meet with spaces are encoded whole too
+            odd[np.searchsorted(begins, self.named(raw.tobytes()), "right") - 1] = True
             full = np.flatnonzero(np.diff(begins))
             odd[full] |= raw[begins[full + 1] - 1] == _BLANK
             if not odd.any():
@@ -119,7 +127,7 @@ class Encoder:
                 sizes.append(np.diff(total[w.bounds]) + 1)
                 continue
             for k in range(len(odd)):
-                own = self.plain([raw[begins[k] : begins[k + 1]].tobytes().decode()])[0] if odd[k] else ids[total[w.bounds[k]] : ends[k]]
+                own = self.whole.encode(raw[begins[k] : begins[k + 1]].tobytes().decode(), add_special_tokens=False).ids if odd[k] else ids[total[w.bounds[k]] : ends[k]]
                 out.append(np.append(own, END_ID))
                 sizes.append([len(own) + 1])
         return np.concatenate(out or [np.zeros(0, np.int64)]).astype(np.int32), np.concatenate(sizes or [np.zeros(0, np.int64)]).astype(np.int64)
