@@ -9,7 +9,8 @@ every part also holds shingles from elsewhere.  (Long documents need fewer
 parts, since many differences fall into the same one.  The odds that a pair
 exactly at the threshold has no equal part are below one in a million.)
 
-The candidates' connected groups are then searched with signature trees.  A
+Documents with equal sets are linked at once, and only the first of them goes
+on.  The candidates' connected groups are then searched with signature trees.  A
 leaf has a document's bitmap of shingles, a node the combined bitmap and the
 range of sizes of what is below it.  Two trees are walked together, and a pair
 of nodes is left as soon as no two documents below them can overlap enough, or
@@ -78,11 +79,12 @@ def level(k: int) -> tuple[int, int, int, int]:
 
 
 def part_keys(shingles: np.ndarray) -> np.ndarray:
-    """A hash of every part of a set, for its own range of sizes and the next smaller one if partners may be there."""
+    """A hash of the whole set, which is odd, and even ones of its parts, for its
+    own range of sizes and the next smaller one if partners may be there."""
     k = 0
     while level(k)[1] < len(shingles):
         k += 1
-    keys = []
+    keys = [mix(mix(shingles).sum(keepdims=True)) | np.uint64(1)]
     for own in (k, k - 1):
         if own < 0 or own < k and 4 * len(shingles) > 5 * level(own)[1]:
             continue
@@ -93,7 +95,7 @@ def part_keys(shingles: np.ndarray) -> np.ndarray:
             order = np.argsort(part, kind="stable")
             held, first = np.unique(part[order], return_index=True)
             total = np.add.reduceat(mix(spread[order]), first)
-            keys.append(mix(total ^ mix(held.astype(np.uint64) * np.uint64(64) + np.uint64(own * 4 + way))))
+            keys.append(mix(total ^ mix(held.astype(np.uint64) * np.uint64(64) + np.uint64(own * 4 + way))) & ~np.uint64(1))
     return np.concatenate(keys)
 
 
@@ -115,7 +117,7 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows in order of key: each row with the first row of its key."""
+    """From rows in order of key: each row with the first row of its key, and whether their sets are the same."""
     key, leader = None, None
     for batch in batches:
         keys, rows = batch.column("key").to_numpy(), batch.column("row").to_numpy()
@@ -126,8 +128,8 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if keys[0] == key:
             lead[: first[1] if len(first) > 1 else len(lead)] = leader
         key, leader = keys[-1], lead[-1]
-        pairs = np.unique(np.stack([rows, lead], 1)[rows != lead], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        pairs = np.unique(np.stack([rows, lead, keys & 1], 1)[rows != lead], axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] == 1)], ["a", "b", "same"])
 
 
 class SignatureTree:
@@ -244,7 +246,10 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     rows = numbered(docs, id_column, text_column)
     each = rows.select("row", "text").mapInArrow(_keys, "row long, keys array<long>").select("row", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "row")
-    candidates = components(each.mapInArrow(_leaders, "a long, b long"))
+    leaders = each.mapInArrow(_leaders, "a long, b long, same boolean").groupBy("a").agg(F.max(F.when(F.col("same"), F.col("b"))).alias("first"), F.collect_set("b").alias("leaders"))
+    leaders = stored(leaders, "leaders")
+    copies = leaders.filter("first is not null").select("a", F.col("first").alias("b"))
+    candidates = components(leaders.filter("first is null").select("a", F.explode("leaders").alias("b")))
     candidates = stored(candidates, "candidates")
     blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     pairs = (
@@ -254,7 +259,7 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     )
     group = ["component", "one", "two"]
     links = pairs.join(rows.select("row", "text"), "row").repartition(*group).sortWithinPartitions(*group).mapInArrow(_links, "a long, b long")
-    found = components(links).withColumnRenamed("node", "row")
+    found = components(links.union(copies)).withColumnRenamed("node", "row")
     named = stored(rows.mapInArrow(_sizes, "row long, doc_id long, n_shingles long").join(found, "row", "left"), "sizes")
     smallest = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "component", "left").select("row", "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), F.coalesce("component", "row").alias("first_row"))
