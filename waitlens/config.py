@@ -17,6 +17,9 @@ class Params:
     hospital_sentinel: str = "All Facilities"
     procedure_sentinel: str = "All Procedures"
     authority_sentinel: str = "All Health Authorities"
+    # How small counts are masked, and the numbers a masked count may stand for.
+    masked_count: str = "<5"
+    masked_range: tuple[int, int] = (1, 4)
     # The residual procedure category, a real row but not a real procedure.
     residual_procedure: str = "All Other Procedures"
     # Fiscal years (start year) disrupted by the pandemic.

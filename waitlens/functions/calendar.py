@@ -34,6 +34,12 @@ def period_sort_key(year_start: Column | str, quarter: Column | str) -> Column:
     return (y * 10 + q).cast("int")
 
 
+def quarters_since_zero(period: Column | str) -> Column:
+    """Quarters since year 0 of a period sort key, so that neighbours differ by one."""
+    p = F.col(period) if isinstance(period, str) else period
+    return (F.floor(p / 10) * 4 + p % 10 - 1).cast("int")
+
+
 def is_valid_year_label(label: Column | str) -> Column:
     c = F.col(label) if isinstance(label, str) else label
     return F.coalesce(c.rlike("^[0-9]{4}"), F.lit(False))

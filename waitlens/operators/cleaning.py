@@ -44,7 +44,7 @@ def count_value(col: Column | str, name: str = "count") -> Column:
     A number with a non-zero fraction fails the job.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return _count_from_stripped(strip_unicode(c.cast("string")), name)
+    return count_from_stripped(strip_unicode(c.cast("string")), name)
 
 
 def percentile_value(col: Column | str) -> Column:
@@ -53,7 +53,7 @@ def percentile_value(col: Column | str) -> Column:
     'NaN', other text and NULL are NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return _percentile_from_stripped(strip_unicode(c.cast("string")))
+    return percentile_from_stripped(strip_unicode(c.cast("string")))
 
 
 def check_raw_columns(df: DataFrame) -> None:
@@ -63,7 +63,7 @@ def check_raw_columns(df: DataFrame) -> None:
         raise ValueError(f"raw release lacks columns {missing}; found {df.columns}")
 
 
-def _count_from_stripped(s: Column, name: str) -> Column:
+def count_from_stripped(s: Column, name: str) -> Column:
     """Count from trimmed text with plain string functions (no regex beyond
     the plain-number test): the part after the point must be all zeros."""
     plain = F.coalesce(s.rlike(PLAIN_NUMBER), F.lit(False))
@@ -79,7 +79,7 @@ def _count_from_stripped(s: Column, name: str) -> Column:
     )
 
 
-def _percentile_from_stripped(s: Column) -> Column:
+def percentile_from_stripped(s: Column) -> Column:
     plain = F.coalesce(s.rlike(PLAIN_NUMBER), F.lit(False))
     return F.when(plain, F.rint(s.cast("double") * 10.0) / 10.0)
 
@@ -111,10 +111,10 @@ def clean_fact(raw: DataFrame, params: Params = DEFAULT, keep_source: bool = Fal
     typed = detail.select(
         *tag,
         *[c.lower() for c in RAW_LABELS],
-        _count_from_stripped(F.col("_waiting"), "waiting").alias("waiting"),
-        _count_from_stripped(F.col("_completed"), "completed").alias("completed"),
-        _percentile_from_stripped(F.col("_percentile_comp_50th")).alias("percentile_comp_50th"),
-        _percentile_from_stripped(F.col("_percentile_comp_90th")).alias("percentile_comp_90th"),
+        count_from_stripped(F.col("_waiting"), "waiting").alias("waiting"),
+        count_from_stripped(F.col("_completed"), "completed").alias("completed"),
+        percentile_from_stripped(F.col("_percentile_comp_50th")).alias("percentile_comp_50th"),
+        percentile_from_stripped(F.col("_percentile_comp_90th")).alias("percentile_comp_90th"),
         fiscal_year_start("fiscal_year").alias("fiscal_year_start"),
         quarter_number("quarter").alias("quarter_number"),
     )

@@ -56,8 +56,12 @@ def authority_load(fact: DataFrame) -> DataFrame:
 
 
 def backlog_trend(fact: DataFrame) -> DataFrame:
-    """Yearly province totals, their gap and the year's flags."""
-    y = fact.groupBy("fiscal_year", "fiscal_year_start").agg(
+    """Yearly province totals, their gap and the year's flags.
+
+    A year under several labels has one row, with the first of them.
+    """
+    y = fact.groupBy("fiscal_year_start").agg(
+        F.min("fiscal_year").alias("fiscal_year"),
         F.sum("waiting").alias("total_waiting"),
         F.sum("completed").alias("total_completed"),
         F.max(F.col("covid_flag")).alias("covid_flag"),
@@ -352,9 +356,9 @@ SELECT health_authority, AVG(waiting) AS avg_waiting, AVG(completed) AS avg_comp
 
 BACKLOG_TREND_SQL = f"""
 WITH fact AS ({SQ.FACT}),
-y AS (SELECT fiscal_year, fiscal_year_start, CAST(SUM(waiting) AS BIGINT) AS total_waiting,
+y AS (SELECT min(fiscal_year) AS fiscal_year, fiscal_year_start, CAST(SUM(waiting) AS BIGINT) AS total_waiting,
              CAST(SUM(completed) AS BIGINT) AS total_completed, bool_or(covid_flag) AS covid_flag,
-             bool_or(provisional_flag) AS provisional_flag FROM fact GROUP BY 1, 2)
+             bool_or(provisional_flag) AS provisional_flag FROM fact GROUP BY 2)
 SELECT fiscal_year, fiscal_year_start, total_waiting, total_completed, total_waiting - total_completed AS gap,
        covid_flag, provisional_flag FROM y
 """

@@ -366,17 +366,13 @@ def with_position(view_name: str, df: DataFrame) -> DataFrame:
 def presented_positions(view_name: str, df: DataFrame) -> DataFrame:
     """Positions 1..n in presentation order without a single-task window.
 
-    The rows are sorted with a distributed range sort and materialized
-    (checkpointed to the session's checkpoint folder when one is set),
-    which fixes their partitioning.  Each
-    row's partition and offset inside it come from
+    The rows are sorted with a distributed range sort and stored with their
+    partition and offset inside it, which come from
     ``monotonically_increasing_id``; the per-partition row counts (one
     small row per partition) give each partition's starting position.
     """
     keys = PRESENTATION_ORDER[view_name]()
-    ordered = materialize(df.orderBy(*keys))
-    mid = F.monotonically_increasing_id()
-    tagged = ordered.withColumn("_mid", mid)
+    tagged = materialize(df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_part"), 33)
     )

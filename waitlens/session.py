@@ -8,7 +8,9 @@ go under the session's workspace (``spark.waitlens.workspace``, else a
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  AQE re-plans joins from measured
 # sizes, merges small shuffle partitions and splits skewed ones.
@@ -65,19 +67,14 @@ def workspace(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/waitlens"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers in one plan.
 
-    With a shared checkpoint folder the rows are written there (a reliable
-    checkpoint, which also cuts the lineage, so a lost executor does not
-    recompute the upstream stages); without one they are persisted in
-    memory and on local disk.
+    The rows are written to the shared checkpoint folder, or else to the
+    workspace, and read back.  This also cuts the lineage, so a lost executor
+    does not recompute the upstream stages.
     """
-    from pyspark import StorageLevel
-
-    folder = checkpoint_dir(df.sparkSession)
-    if folder:
-        if not df.sparkSession.sparkContext.getCheckpointDir():
-            df.sparkSession.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    path = f"{(checkpoint_dir(spark) or workspace(spark)).rstrip('/')}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

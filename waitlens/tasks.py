@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from .config import DEFAULT
 from .operators.cleaning import clean_fact as clean
 from .plans import continuity as C
+from .plans import forecasts as FC
 from .plans import jobs as JB
 from .plans import profiling as P
 from .plans import quality as Q
 from .plans import regional as RG
 from .plans import reports as R
+from .plans import rollups as RL
 from .plans import views as V
 from .session import workspace
 from .sources.csv_files import CsvExport
+from .sources.database import ReportingDatabase
 from .sources.releases import ReleaseFolder
 from .sources.store import SnapshotTable, VersionedFolder
 
@@ -308,6 +311,18 @@ def fact_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- jobs that store --------------------------------------------------------
+def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RL.reconcile_rollups(_rf(spark, tables_dir).rows())
+
+
+def masked_count_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RL.masked_count_bounds(_rf(spark, tables_dir).rows())
+
+
+def wait_breach_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FC.wait_breach_forecast(_rf(spark, tables_dir).fact())
+
+
 def _release_meta(rf: ReleaseFolder) -> dict:
     published = dict(rf.final_files())[rf.current]
     return {"source_file": rf.current, "published_at": published, "note": "refresh"}
@@ -342,6 +357,19 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return JB.publish_views(spark, _rf(spark, tables_dir).fact(), f"{output_root(spark, tables_dir)}/views")
 
 
+def reporting_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the prior and then the current release, and count what a new session finds after each."""
+    rf = _rf(spark, tables_dir)
+    location = f"{output_root(spark, tables_dir)}/reporting_database"
+    rows = []
+    for release in (rf.prior, rf.current):
+        JB.publish_database(ReportingDatabase(spark, location), rf.fact(release), release)
+        reader = ReportingDatabase(spark.newSession(), location)
+        reader.open()
+        rows += [(reader.release(), name, reader.spark.table(name).count()) for name in reader.names()]
+    return spark.createDataFrame(rows, "source_file string, object_name string, row_count bigint")
+
+
 def merge_release_into_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed a stored table with the previous load, then merge the current release into it."""
     rf = _rf(spark, tables_dir)
