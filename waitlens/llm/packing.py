@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import numbered
+from .token_files import encoder
 from .words import word_blocks
 
+#: Token ids in a sequence.
 CAPACITY = 4096
 #: Documents that one task packs together.
 SHARD = 50_000
@@ -36,20 +38,19 @@ SHARE = 2.0
 RESULT = "doc_id long, piece int, first_token long, n_tokens long, sequence_id long, position int"
 
 
-def measured(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
-    """``row``, ``doc_id``, ``source`` and ``cluster`` (numbers) and the size in words, with one for the end."""
+def measured(docs: DataFrame, tokenizer_file: str, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    """``row``, ``doc_id``, ``source`` and ``cluster`` (numbers) and the size in token ids, with one for the end."""
     rows = numbered(docs, id_column, text_column, F.xxhash64(F.col(source_column).cast("string")).alias("source"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, cluster = [], []
+        for batch in (whole.slice(k, 4000) for whole in batches for k in range(0, len(whole), 4000)):
+            size, cluster = encoder(tokenizer_file).encode(batch.column("text"))[1], []
             for w in word_blocks(batch.column("text"), True):
                 turn = np.arange(len(w.hashes), dtype=np.uint64) - w.bounds[w.owner()].astype(np.uint64)
                 total = np.append(np.uint64(0), np.cumsum(w.hashes * (2 * turn + 1), dtype=np.uint64))
-                size.append(np.diff(w.bounds) + 1)
                 cluster.append((total[w.bounds[1:]] - total[w.bounds[:-1]]).view(np.int64))
             cat = lambda x: np.concatenate(x) if x else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), batch.column("source"), pa.array(cat(cluster)), pa.array(cat(size))], ["row", "doc_id", "source", "cluster", "size"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), batch.column("source"), pa.array(cat(cluster)), pa.array(size)], ["row", "doc_id", "source", "cluster", "size"])
 
     return rows.mapInArrow(measure, "row long, doc_id long, source long, cluster long, size long")
 
@@ -98,20 +99,20 @@ def best_fit(size: np.ndarray, source: np.ndarray, cluster: np.ndarray, capacity
 
 
 def pack(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+    docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
     capacity: int = CAPACITY, shard: int = SHARD,
 ) -> DataFrame:
     """Where each document goes: its pieces, and the sequence and position of each.
 
-    Sizes are words and one for the document's end; a null or empty text has
-    that one alone.  A document of more than ``capacity`` is cut into full
+    Sizes are token ids, as the tokenizer of ``tokenizer_file`` gives them, and
+    one for the document's end; a null or empty text has that one alone.  A document of more than ``capacity`` is cut into full
     pieces, which fill a sequence each, and a rest that is packed like others.
     Texts with the same words, A-Z read as a-z, form a duplicate cluster.
     Rows without a source form a source.  Repeated rows are packed each.
     Bits may be shared by several clusters or sources; that only adds conflicts.
     """
     shards = max(1, -(-docs.count() // shard))
-    rows = measured(docs, id_column, text_column, source_column)
+    rows = measured(docs, tokenizer_file, id_column, text_column, source_column)
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:

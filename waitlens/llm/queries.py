@@ -25,6 +25,11 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maxent.score(_table(spark, tables_dir, "documents"), fold_of("doc_id", 7) == 2)
 
 
+def tokenizer_path() -> str:
+    """The tokenizer that token counts and ids refer to unless another is given."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in each text."""
     docs = _table(spark, tables_dir, "documents")
@@ -34,7 +39,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_id_files(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Write the corpus as token ids in ORC files, and read back where each document lies and its ids' checksum."""
     folder = new_folder(spark, "token-ids")
-    token_files.write_token_files(_table(spark, tables_dir, "documents"), folder, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), folder, tokenizer_file or tokenizer_path())
     return token_files.checksums(token_files.read_token_files(spark, folder))
 
 
@@ -45,9 +50,9 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, credentials.STRONG), F.sha2(credentials.listed(F.col("base")), 256).alias("base_sha256"), credentials.listed(F.col("spans")).alias("spans"))
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """The training sequence and position of each document."""
-    return packing.pack(_table(spark, tables_dir, "documents"))
+    return packing.pack(_table(spark, tables_dir, "documents"), tokenizer_file or tokenizer_path())
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
