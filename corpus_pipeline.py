@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.llm import credentials, decontaminate, language, near_copies, packing
+from waitlens.llm.queries import tokenizer_path
 from waitlens.llm.tables import new_folder
 
 
@@ -45,7 +46,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training sequence and position of each document's pieces."""
-    return packing.pack(docs)
+    return packing.pack(docs, tokenizer_path())
 
 
 STAGES = [
