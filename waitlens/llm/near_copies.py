@@ -19,6 +19,7 @@ all of them are known to be connected already.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,6 +35,8 @@ from .words import Words, mix, windows, word_blocks
 SHINGLE = 5
 #: Documents of a group of candidates that one task compares with as many others, at most.
 BLOCK = 5_000
+#: Sets that are linked differ in size by less than this factor.
+RATIO = 1.26
 FANOUT = 8
 #: Pairs of nodes that are looked at together.
 PAIRS = 4096
@@ -217,7 +220,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for k in range(0, len(whole), 1000):
             batch, links = whole.slice(k, 1000), []
-            each = zip(batch.column("row").to_pylist(), *(batch.column(c).to_pylist() for c in ("component", "one", "two")))
+            each = zip(batch.column("row").to_pylist(), *(batch.column(c).to_pylist() for c in ("component", "step", "one", "two")))
             for w in word_blocks(batch.column("text"), True):
                 shingles, bounds = shingle_sets(w)
                 for a, b in zip(bounds, bounds[1:]):
@@ -245,21 +248,27 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     those without words have none and are linked with nothing.
     """
     rows = numbered(docs, id_column, text_column)
+    sizes = stored(rows.mapInArrow(_sizes, "row long, doc_id long, n_shingles long"), "sizes")
     each = rows.select("row", "text").mapInArrow(_keys, "row long, keys array<long>").select("row", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "row")
     leaders = each.mapInArrow(_leaders, "a long, b long, same boolean").groupBy("a").agg(F.max(F.when(F.col("same"), F.col("b"))).alias("first"), F.collect_set("b").alias("leaders"))
     leaders = stored(leaders, "leaders")
     copies = leaders.filter("first is not null").select("a", F.col("first").alias("b"))
     candidates = components(leaders.filter("first is null").select("a", F.explode("leaders").alias("b")))
-    candidates = stored(candidates, "candidates")
-    blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    candidates = stored(candidates.withColumnRenamed("node", "row").join(sizes.select("row", "n_shingles"), "row"), "candidates")
+    # A large group is first divided by size: each part meets the next larger one, and no others.
+    large = candidates.groupBy("component").agg((F.count("*") > BLOCK).alias("large"))
+    step = F.floor(F.log(F.col("n_shingles")) / math.log(RATIO))
+    candidates = candidates.join(large, "component").select("row", "component", F.explode(F.when(F.col("large"), F.array(step, step - 1)).otherwise(F.array(F.lit(0).cast("long")))).alias("step"))
+    blocks = candidates.groupBy("component", "step").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     pairs = (
-        candidates.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        candidates.join(blocks, ["component", "step"]).withColumn("own", F.pmod(F.xxhash64("row"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select(F.col("node").alias("row"), "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+        .select("row", "component", "step", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
     )
-    group = ["component", "one", "two"]
-    links = pairs.join(rows.select("row", "text"), "row").repartition(*group).sortWithinPartitions(*group).mapInArrow(_links, "a long, b long")
+    group = ["component", "step", "one", "two"]
+    # The candidates grow with the corpus, so they are never broadcast.
+    links = pairs.hint("merge").join(rows.select("row", "text"), "row").repartition(*group).sortWithinPartitions(*group).mapInArrow(_links, "a long, b long")
     found = components(links.union(copies)).withColumnRenamed("node", "row")
-    named = stored(rows.mapInArrow(_sizes, "row long, doc_id long, n_shingles long").join(found, "row", "left"), "sizes")
+    named = stored(sizes.join(found, "row", "left"), "groups")
     smallest = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "component", "left").select("row", "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), F.coalesce("component", "row").alias("first_row"))

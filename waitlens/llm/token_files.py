@@ -53,8 +53,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # words are learnt as ordinary text
-        self.whole = Tokenizer.from_file(tokenizer_file)
-        self.names = [token.content.encode() for token in self.whole.get_added_tokens_decoder().values()]
+        self.names = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[k for token, k in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level BPE writes a space
@@ -72,6 +71,14 @@ class Encoder:
     def plain(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def whole(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of whole texts, in which names of special tokens stand for these."""
+        self.tokenizer.encode_special_tokens = False
+        try:
+            return self.plain(texts)
+        finally:
+            self.tokenizer.encode_special_tokens = True
+
     def named(self, raw: bytes) -> list[int]:
         """Places of names of special tokens."""
         return [m.start() for name in self.names for m in re.finditer(re.escape(name), raw)]
@@ -126,8 +133,9 @@ class Encoder:
                 out.append(np.insert(ids, ends, END_ID))
                 sizes.append(np.diff(total[w.bounds]) + 1)
                 continue
+            whole = iter(self.whole([raw[begins[k] : begins[k + 1]].tobytes().decode() for k in np.flatnonzero(odd)]))
             for k in range(len(odd)):
-                own = self.whole.encode(raw[begins[k] : begins[k + 1]].tobytes().decode(), add_special_tokens=False).ids if odd[k] else ids[total[w.bounds[k]] : ends[k]]
+                own = next(whole) if odd[k] else ids[total[w.bounds[k]] : ends[k]]
                 out.append(np.append(own, END_ID))
                 sizes.append([len(own) + 1])
         return np.concatenate(out or [np.zeros(0, np.int64)]).astype(np.int32), np.concatenate(sizes or [np.zeros(0, np.int64)]).astype(np.int64)
