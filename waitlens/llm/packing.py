@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import numbered
-from .token_files import Encoder
+from .token_files import encoder
 from .words import word_blocks
 
 #: Token ids in a sequence.
 CAPACITY = 4096
+#: Words whose sizes a Python worker remembers between tasks.
+REMEMBERED = 200_000
 #: Documents that one task packs together.
 SHARD = 50_000
 #: Bits of a sequence's bitmap of sources, and of its bitmap of duplicate clusters.
@@ -43,9 +45,8 @@ def measured(docs: DataFrame, tokenizer_file: str, id_column: str, text_column:
     rows = numbered(docs, id_column, text_column, F.xxhash64(F.col(source_column).cast("string")).alias("source"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)  # what it learns is freed with the task
         for batch in (whole.slice(k, 1000) for whole in batches for k in range(0, len(whole), 1000)):
-            size, cluster = encoder.encode(batch.column("text"))[1], []
+            size, cluster = encoder(tokenizer_file, REMEMBERED).encode(batch.column("text"))[1], []
             for w in word_blocks(batch.column("text"), True):
                 turn = np.arange(len(w.hashes), dtype=np.uint64) - w.bounds[w.owner()].astype(np.uint64)
                 total = np.append(np.uint64(0), np.cumsum(w.hashes * (2 * turn + 1), dtype=np.uint64))

@@ -47,7 +47,7 @@ class Encoder:
     or with the name of a special token are encoded whole.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -57,6 +57,7 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[k for token, k in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level BPE writes a space
+        self.remembered = remembered
         self.known: dict[int, int] = {}  # hash of a word -> its place in first and size
         self.first, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.full: tuple[int, int] | None = None
@@ -112,7 +113,7 @@ class Encoder:
             keys = keys.tolist()
             new = [k for k, x in enumerate(keys) if x not in self.known]
             if new:
-                if self.full is None and len(self.known) + len(new) > REMEMBERED:
+                if self.full is None and len(self.known) + len(new) > self.remembered:
                     self.full = len(self.known), len(self.ids)
                 where = first[new]
                 data = w.data.tobytes()
@@ -156,9 +157,9 @@ def amid_space(raw: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(1)
-def encoder(tokenizer_file: str) -> Encoder:
+def encoder(tokenizer_file: str, remembered: int = REMEMBERED) -> Encoder:
     """One for each Python worker, which keeps what it has learnt from task to task."""
-    return Encoder(tokenizer_file)
+    return Encoder(tokenizer_file, remembered)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text", files: int | None = None) -> None:
