@@ -45,6 +45,11 @@ def weighted_sums() -> list[Column]:
     ]
 
 
+def summed_weights() -> list[Column]:
+    """The sums of :func:`weighted_sums` over groups of such sums."""
+    return [F.sum(c).cast(DEC).alias(c) for c in ("_num50", "_num90", "_weight")]
+
+
 def with_weighted_means(df: DataFrame, p50: str = "_p50_t", p90: str = "_p90_t") -> DataFrame:
     """Rounded completed-weighted means, in tenths, from :func:`weighted_sums`."""
     return df.withColumn(p50, half_away_div("_num50", "_weight")).withColumn(p90, half_away_div("_num90", "_weight"))

@@ -84,7 +84,10 @@ def regional_wait_times(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
     over the authorities of the quarter with a window, so the detail rows
     are read and shuffled once.
     """
-    r = _regional_sums(fact, params)
+    return _regional_waits(_regional_sums(fact, params))
+
+
+def _regional_waits(r: DataFrame) -> DataFrame:
     per_period = Window.partitionBy("period_sort_key")
     r = r.withColumns(
         {
@@ -193,7 +196,10 @@ def benchmark_compliance(fact: DataFrame, params: Params = DEFAULT, shared: bool
     g = named.groupBy("procedure_group", "health_authority", *PERIOD, "percentile_suppressed").agg(
         *A.totals(), *A.weighted_sums()
     )
-    g = materialize(g) if shared else g
+    return _compliance(materialize(g) if shared else g, params)
+
+
+def _compliance(g: DataFrame, params: Params) -> DataFrame:
     vol = FL.year_slice(g, params.ranking_year).groupBy("procedure_group").agg(F.sum("total_waiting").alias("total_waiting"))
     high = W.volume_buckets(vol, "total_waiting", params.volume_buckets, "procedure_group").filter(
         F.col("volume_bucket") == F.lit(params.kept_bucket)
@@ -334,6 +340,29 @@ def peer_stats(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
     )
 
 
+def quarter_sums(fact: DataFrame) -> DataFrame:
+    """Sums per procedure, authority, quarter and suppression, from which
+    :func:`views_of_sums` makes all views but that of the hospitals."""
+    g = fact.groupBy("procedure_group", "health_authority", *PERIOD, "percentile_suppressed")
+    return g.agg(*A.totals(""), *A.weighted_sums())
+
+
+def views_of_sums(sums: DataFrame, params: Params = DEFAULT) -> dict[str, DataFrame]:
+    """The views that follow from :func:`quarter_sums`, without reading facts.
+
+    The recovery and trend views add up waiting and completed, so sums serve
+    them like facts; the other two also need the weighted waits.
+    """
+    regional = FL.reportable_rows(sums, params).groupBy("health_authority", *PERIOD).agg(*A.totals(), *A.summed_weights())
+    named = FL.exclude_residual(sums, params).withColumnsRenamed({"waiting": "total_waiting", "completed": "total_completed"})
+    return {
+        "covid_recovery": covid_recovery(sums, params),
+        "regional_wait_times": _regional_waits(regional),
+        "procedure_volume_trends": procedure_volume_trends(sums, params),
+        "benchmark_compliance": _compliance(named, params),
+    }
+
+
 # Presentation order of each view, applied only when a caller asks for it.
 PRESENTATION_ORDER = {
     "covid_recovery": lambda: [F.col("period_sort_key")],

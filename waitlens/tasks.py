@@ -24,6 +24,7 @@ from .plans import quality as Q
 from .plans import regional as RG
 from .plans import reports as R
 from .plans import rollups as RL
+from .plans import stored_views as SV
 from .plans import views as V
 from .session import workspace
 from .sources.csv_files import CsvExport
@@ -378,6 +379,18 @@ def merge_release_into_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return JB.merge_release(spark, store, rf.fact(), _release_meta(rf))
 
 
+def incremental_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the views of the previous load, merge the current release into
+    its facts, let the views follow, and report how far each of them moved."""
+    rf = _rf(spark, tables_dir)
+    root = f"{output_root(spark, tables_dir)}/incremental"
+    facts, stored = SnapshotTable(spark, f"{root}/facts"), SV.StoredViews(spark, f"{root}/views")
+    facts.replace(rf.loaded_facts(), {"note": "previous load"})
+    before = stored.update(facts)
+    JB.merge_release(spark, facts, rf.fact(), _release_meta(rf))
+    return stored.changes(before, stored.update(facts))
+
+
 def stored_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the previous fact table into a new stored table, merge the current
     release into it, and report the table's committed snapshots."""
