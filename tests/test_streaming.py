@@ -106,7 +106,7 @@ def test_anomaly_alerts_are_multiset_additions(spark):
 
     def run(stream, ckpt, base):
         state.setdefault("state", VersionedFolder(spark, f"{base}/state"))
-        state.setdefault("alerts", VersionedFolder(spark, f"{base}/alerts", prefix="file="))
+        state.setdefault("alerts", VersionedFolder(spark, f"{base}/alerts"))
         S.anomaly_alerts(spark, stream, files, state["state"], state["alerts"], ckpt)
 
     _two_rounds(spark, run)
@@ -160,6 +160,36 @@ def test_release_in_several_files_and_listed_late_is_complete(spark):
     assert held() == ["C", "D"]
 
 
+def test_alerts_of_a_release_in_several_files_or_listed_late(spark):
+    base = tempfile.mkdtemp(prefix="waitlens-stream-")
+    landing, register = f"{base}/landing", f"{base}/register"
+    state, alerts = VersionedFolder(spark, f"{base}/state"), VersionedFolder(spark, f"{base}/alerts")
+    schema = "file_name string, status string, published_at timestamp"
+
+    def enlist(name, days):
+        row = (name, "final", T0 + dt.timedelta(days=days))
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(register)
+
+    def land(name, *hospitals):
+        rows = [{"HOSPITAL_NAME": h, "PERCENTILE_COMP_50TH": None} for h in hospitals]
+        raw_rows(spark, rows, source_file=name).coalesce(1).write.mode("append").parquet(landing)
+
+    def alerted():
+        S.anomaly_alerts(spark, S.release_stream(spark, landing), spark.read.schema(schema).parquet(register), state, alerts, f"{base}/ckpt")
+        return sorted((r["source_file"], r["hospital_name"]) for r in S.read_alerts(spark, alerts).collect())
+
+    enlist("r1.xlsx", 0), enlist("r2.xlsx", 1)
+    land("r1.xlsx", "A"), land("r2.xlsx", "A", "B"), land("r2.xlsx", "B", "C")
+    assert alerted() == [("r2.xlsx", h) for h in "BBC"]
+    land("r3.xlsx", "C", "D")
+    assert alerted() == [("r2.xlsx", h) for h in "BBC"]  # r3 is not listed yet
+    enlist("r3.xlsx", 2)
+    land("r3.xlsx", "E")
+    expected = [("r2.xlsx", h) for h in "BBC"] + [("r3.xlsx", h) for h in "DE"]
+    assert alerted() == expected
+    assert alerted() == expected  # nothing new has arrived
+
+
 def test_restart_after_a_killed_write(spark):
     base = tempfile.mkdtemp(prefix="waitlens-stream-")
     results = VersionedFolder(spark, f"{base}/profile")

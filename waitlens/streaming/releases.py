@@ -8,8 +8,8 @@ release's rows arrive together.  The jobs are:
   final release seen (drafts and older files never replace it);
 * :func:`recovery_view` keeps the quarterly recovery figures of that
   release;
-* :func:`anomaly_alerts` raises the anomalous rows each final file adds
-  relative to the final file applied before it;
+* :func:`anomaly_alerts` raises the anomalous rows each final release adds
+  relative to the final release published before it;
 * :func:`quarantine_stream` appends malformed raw rows to a quarantine
   table (the file sink is exactly-once through its commit log);
 * :func:`release_profile_stream` keeps per-file profile counts with a
@@ -38,6 +38,8 @@ from ..schema import RAW_SCHEMA, SOURCE_FILE
 from ..sources.store import SnapshotTable, VersionedFolder, committed_versions, new_id
 
 ANOMALY_COLUMNS = (SOURCE_FILE, "fiscal_year", "quarter", "health_authority", "hospital_name", "procedure_group", "completed")
+ALERT_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'completed' else 'string'}" for c in ANOMALY_COLUMNS)
+FOUND_SCHEMA = f"{ALERT_SCHEMA}, anomalous boolean, batch bigint"
 
 
 def release_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -165,56 +167,73 @@ def anomaly_alerts(
     params: Params = DEFAULT,
     available_now: bool = True,
 ):
-    """Alert the anomalous rows each final file adds to the previous final file.
-
-    ``state`` holds the anomalous rows of the last applied final file (one
-    committed version per file); ``alerts`` holds one committed version per
-    alerting file, named after it, so a replay skips work already done.
+    """Alert the anomalous rows each final release adds to the final release before it.
+
+    A release may come in several files and in several batches.  So each
+    batch keeps the anomalous rows of the final releases in it, which are few,
+    and then compares releases by all that has been kept: ``alerts`` gets a
+    version for the batch with all alerts so far, and a row that arrives later
+    is neither missed nor alerted twice.
+
+    The register is read with every batch.  Rows of releases that it does not
+    list yet are carried along until it does; drafts are dropped.  Both are
+    kept under ``state``, named after the batch, so a replayed batch finds
+    what it has done.
     """
-    register = FileRegister(release_files)
-    cols = list(ANOMALY_COLUMNS)
-    keys = cols[1:]
-    marker_schema = (
-        "source_file string, published_at timestamp, _marker boolean, fiscal_year string, quarter string, "
-        "health_authority string, hospital_name string, procedure_group string, completed bigint"
-    )
+    waiting = VersionedFolder(spark, f"{state.root}/unlisted")
+    found = VersionedFolder(spark, f"{state.root}/anomalies")
 
-    def last_state():
-        v = state.versions()
-        if not v:
-            return None, None
-        df = spark.read.schema(marker_schema).parquet(state.new_path(v[-1]))
-        meta = df.filter(F.col("_marker")).select(SOURCE_FILE, "published_at").first()
-        return df.filter(~F.col("_marker")).select(*keys), meta
+    def read(folder: VersionedFolder, schema, versions: list[str]) -> DataFrame:
+        paths = [folder.new_path(v) for v in versions]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        for name, published in register.finals_in(batch):
-            prev, prev_meta = last_state()
-            if prev_meta is not None and published <= prev_meta["published_at"]:
-                continue
-            fact = clean_fact(batch.filter(F.col(SOURCE_FILE) == F.lit(name)), params)
-            current = fact.filter(F.col("anomalous_percentile")).select(*keys)
-            if prev is not None:
-                added = current.exceptAll(prev)
-                _write_once(alerts, name, added.select(F.lit(name).alias(SOURCE_FILE), *keys))
-            marker = spark.createDataFrame([(name, published, True) + (None,) * len(keys)], marker_schema)
-            rows = current.select(
-                F.lit(name).alias(SOURCE_FILE),
-                F.lit(published).cast("timestamp").alias("published_at"),
-                F.lit(False).alias("_marker"),
-                *keys,
-            )
-            rows.unionByName(marker).write.parquet(state.new_path(new_id()))
+        this = f"{batch_id:012d}"
+        rows = batch.unionByName(read(waiting, RAW_SCHEMA, [v for v in waiting.versions() if v < this][-1:]))
+        register = FileRegister(release_files)
+        _write_once(waiting, this, rows.filter(~F.col(SOURCE_FILE).isin(list(register.rows))))
+        # What this batch has left waiting stays there, even if the register lists it by the time of a replay.
+        left = {r[0] for r in read(waiting, RAW_SCHEMA, [v for v in waiting.versions() if v >= this][:1]).select(SOURCE_FILE).distinct().collect()}
+        names = [name for name, _ in register.finals_in(rows) if name not in left]
+        fact = clean_fact(rows.filter(F.col(SOURCE_FILE).isin(names)), params, keep_source=True)
+        # A release without anomalous rows still is the one before the next.
+        arrived = spark.createDataFrame([(name,) for name in names], f"{SOURCE_FILE} string")
+        new = fact.filter("anomalous_percentile").select(*ANOMALY_COLUMNS, F.lit(True).alias("anomalous"))
+        new = new.unionByName(arrived.withColumn("anomalous", F.lit(False)), allowMissingColumns=True)
+        _write_once(found, this, new.withColumn("batch", F.lit(batch_id).cast("long")))
+        _write_once(alerts, this, added_anomalies(read(found, FOUND_SCHEMA, found.versions()), register))
 
     return _run(raw_stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
+def added_anomalies(found: DataFrame, register: FileRegister) -> DataFrame:
+    """The rows of each release beyond those of the release applied before it, repeats included.
+
+    A release that first arrives after one published later is never applied.
+    Each row counts for its own release and against the next one, so that all
+    releases are compared in one aggregate.
+    """
+    first = found.groupBy(SOURCE_FILE).agg(F.min("batch").alias("batch")).collect()  # one row a release
+    names = []
+    for _, published, name in sorted((r["batch"], register.rows[r[SOURCE_FILE]][1], r[SOURCE_FILE]) for r in first):
+        if not names or published > register.rows[names[-1]][1]:
+            names.append(name)
+    pairs = found.sparkSession.createDataFrame(
+        [(name, name, 1) for name in names[1:]] + [(name, after, -1) for name, after in zip(names, names[1:])],
+        f"{SOURCE_FILE} string, alerted string, sign int",
+    )
+    keys = ANOMALY_COLUMNS[1:]
+    more = found.filter("anomalous").join(F.broadcast(pairs), SOURCE_FILE).groupBy("alerted", *keys).agg(F.sum("sign").alias("more"))
+    repeated = more.filter("more > 0").withColumn("_", F.explode(F.sequence(F.lit(1), F.col("more").cast("int"))))
+    return repeated.select(F.col("alerted").alias(SOURCE_FILE), *keys)
+
+
 def read_alerts(spark: SparkSession, alerts: VersionedFolder) -> DataFrame:
-    schema = "source_file string, fiscal_year string, quarter string, health_authority string, hospital_name string, procedure_group string, completed bigint"
-    paths = [alerts.new_path(v) for v in alerts.versions()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    """All alerts up to the newest complete batch."""
+    path = alerts.latest_path()
+    if path is None:
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA).parquet(path)
 
 
 def quarantine_stream(
@@ -283,6 +302,7 @@ __all__ = [
     "recovery_view",
     "latest_recovery",
     "anomaly_alerts",
+    "added_anomalies",
     "read_alerts",
     "quarantine_stream",
     "read_quarantine",

@@ -472,7 +472,7 @@ def stream_anomaly_alerts(spark: SparkSession, landing: str, tables_dir: str) ->
 
     out, ckpt = _stream_root(spark, tables_dir, "stream_alerts")
     state = VersionedFolder(spark, f"{out}/state")
-    alerts = VersionedFolder(spark, f"{out}/alerts", prefix="file=")
+    alerts = VersionedFolder(spark, f"{out}/alerts")
     S.anomaly_alerts(spark, S.release_stream(spark, landing), _rf(spark, tables_dir).files, state, alerts, ckpt)
     return S.read_alerts(spark, alerts)
 
