@@ -2,12 +2,14 @@
 
 Vectors are grouped around centroids, and each centroid has a list of the
 vectors near to it.  A vector that lies between centroids is put on several
-lists, so that a search need not visit them all.  The centroids are few enough
-for memory, so each vector is compared with all of them.
-
-A query reads the lists with the nearest centroids.  How many it must read
-depends on the vectors and grows with the table, so it is measured: some
-queries are compared with all vectors, and all queries read as many lists as
+lists, so that a search need not visit them all.
+
+A query finds its lists through a graph that links each centroid with those
+near to it: it goes from link to link towards itself and then through all
+centroids up to some multiple of the nearest one's distance.  So a query
+between many centroids reads more lists than one close to a single centroid.
+The multiple that is needed depends on the vectors, so it is measured: some
+queries are compared with all vectors, and it is set so that the lists read
 hold the wanted share of the neighbours found in this way.
 
 Lists that hold more vectors than others, for instance thousands of copies of
@@ -19,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +34,8 @@ LIST_SIZE = 256
 SAMPLE = 50_000
 #: A vector goes on the lists of up to so many centroids, within this ratio of the nearest distance.
 COPIES, COPY_RATIO = 3, 1.05
+#: Links of a centroid to its nearest, and the least multiple of the nearest distance that a search follows them to.
+LINKS, REACH = 16, 1.15
 #: Share of the true neighbours that the lists read must hold, measured on so many queries.
 RECALL, TRIALS = 0.95, 256
 #: Most vectors, and most queries, of one task's part of a list.
@@ -57,11 +62,6 @@ def close_lists(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, far <= COPY_RATIO * far[:, :1] + 1e-6
 
 
-def all_lists(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """All centroids for each vector, nearest first."""
-    return np.argsort(_closeness(x, centroids), axis=1, kind="stable")
-
-
 def fit_centroids(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     """Centroids of groups of about equal size: a group that grows too large pays for it in distance."""
     random = np.random.default_rng(3)
@@ -77,6 +77,76 @@ def fit_centroids(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centroids.astype(x.dtype)
 
 
+class CentroidGraph:
+    """Centroids linked with those near to them, and the number of vectors on each one's list."""
+
+    def __init__(self, centroids: np.ndarray, held: np.ndarray):
+        n = len(centroids)
+        self.centroids, self.held = centroids, held
+        self.usual = 1e-6  # least distance that multiples are taken of, for queries that equal a centroid
+        random = np.random.default_rng(4)
+        self.gates = np.sort(random.permutation(n)[: 4 * int(np.ceil(np.sqrt(n)))])
+        width = min(LINKS + 1, n)
+        near = np.concatenate([np.argpartition(_closeness(centroids[i : i + 1024], centroids), width - 1, axis=1)[:, :width] for i in range(0, n, 1024)])
+        ring = random.permutation(n)  # joins parts that are far from each other
+        one, other = np.concatenate([np.repeat(np.arange(n), width), ring]), np.concatenate([near.ravel(), np.roll(ring, 1)])
+        pairs = np.unique(np.concatenate([one * n + other, other * n + one]))
+        self.links, self.starts = pairs % n, np.searchsorted(pairs // n, np.arange(n + 1))
+
+    def limit(self, far: np.ndarray, ratio: float) -> np.ndarray:
+        return ratio * np.maximum(far.min(1, keepdims=True), self.usual)
+
+    def search(self, x: np.ndarray, ratio: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Centroids by distance for each vector, and which of them to read.
+
+        Those within ``ratio`` of the nearest are read, and more if their lists
+        hold fewer than ``least`` vectors.
+        """
+        far = np.full((len(x), len(self.centroids)), np.inf, np.float32)
+        far[:, self.gates] = np.sqrt(_distances(x, self.centroids[self.gates]))
+        followed = np.zeros(far.shape, bool)
+        while True:
+            few = np.isfinite(far) @ self.held < least
+            query, at = np.nonzero(~followed & np.isfinite(far) & (few[:, None] | (far <= self.limit(far, max(ratio, REACH)))))
+            if not len(query):
+                break
+            followed[query, at] = True
+            n = self.starts[at + 1] - self.starts[at]
+            link = np.arange(n.sum()) + np.repeat(self.starts[at] - np.cumsum(n) + n, n)
+            new = np.zeros(far.shape, bool)
+            new[np.repeat(query, n), self.links[link]] = True
+            query, at = np.nonzero(new & np.isinf(far))
+            for i in range(0, len(query), 1 << 16):
+                q, c = query[i : i + (1 << 16)], at[i : i + (1 << 16)]
+                far[q, c] = np.sqrt(((x[q] - self.centroids[c]) ** 2).sum(1))
+        order = np.argsort(far, axis=1, kind="stable")
+        near = np.take_along_axis(far, order, 1)
+        before = np.cumsum(self.held[order], axis=1) - self.held[order]
+        return order, np.isfinite(near) & ((near <= self.limit(far, ratio)) | (before < least))
+
+    def measured_ratio(self, x: np.ndarray, lists: pd.DataFrame, recall: float, least: int) -> float:
+        """The ratio at which searches for ``x`` read the share ``recall`` of their neighbours.
+
+        ``lists`` has a row for each list that holds a neighbour: ``query``
+        (place in ``x``), ``row`` and ``list``.
+        """
+        far = np.sqrt(_distances(x, self.centroids))
+        self.usual = max(self.usual, float(np.median(far.min(1))))
+        lists = lists.assign(ratio=(far / self.limit(far, 1.0))[lists["query"], lists["list"]])
+        needed = np.sort(lists.groupby(["query", "row"])["ratio"].min().to_numpy())
+        if not len(needed):
+            return 1.0
+        ratio, every = float(needed[int(np.ceil(recall * len(needed))) - 1]), float(far.max() / self.usual)
+        while ratio < every:  # links may miss a few lists, so the search itself is measured
+            order, keep = self.search(x, ratio, least)
+            read = np.zeros(far.shape, bool)
+            np.put_along_axis(read, order, keep, 1)
+            if lists.assign(read=read[lists["query"], lists["list"]]).groupby(["query", "row"])["read"].max().mean() >= recall:
+                break
+            ratio *= 1.02
+        return ratio
+
+
 def usable(rows: DataFrame, column: str) -> DataFrame:
     """Rows whose vector is finite, not zero, and as long as most."""
     v = F.col(column)
@@ -166,19 +236,15 @@ def search(
     asked = every.join(asked.select("vec_id").distinct(), "vec_id", "left_semi").select("row", "vec_id", "vector")
 
     trials = asked.select("row", "vector").orderBy(F.xxhash64("row")).limit(TRIALS).toArrow()
-    read = 1
+    graph, ratio, least = CentroidGraph(centroids.value, own), 1.0, 4 * k + 4
     if len(trials):
         true = every.join(F.broadcast(exact_neighbours(every, trials, k)), "row").select("query", "row", "vector")
-        held = true.mapInArrow(on_lists(close_by), f"query long, row long, vector {kind}, list long, first boolean").select("query", "row", "list").toPandas()
-        turn = np.argsort(all_lists(_matrix(trials.column("vector"), np.float32), centroids.value), axis=1)
-        held["reads"] = turn[held["query"], held["list"]] + 1
-        reads = np.sort(held.groupby(["query", "row"])["reads"].min().to_numpy())
-        read = int(reads[int(np.ceil(recall * len(reads))) - 1]) if len(reads) else 1
+        lists_of = true.mapInArrow(on_lists(close_by), f"query long, row long, vector {kind}, list long, first boolean").select("query", "row", "list").toPandas()
+        ratio = graph.measured_ratio(_matrix(trials.column("vector"), np.float32), lists_of, recall, least)
+    graph = spark.sparkContext.broadcast(graph)
 
     def to_read(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = all_lists(x, centroids.value)
-        before = np.cumsum(own[found], axis=1) - own[found]
-        return found, (np.arange(lists) < read) | (before < 4 * k + 4)
+        return graph.value.search(x, ratio, least)
 
     asked = asked.mapInArrow(on_lists(to_read), schema).drop("first")
     visits = {r["list"]: r["n"] for r in asked.groupBy("list").agg(F.count("*").alias("n")).collect()}
