@@ -7,9 +7,10 @@ softmax over weights of hashed features: the word before (a bigram), the words
 two and three back (skips) and the classes of the last two together.  Within a
 class, a softmax with one weight a word has a closed solution, its count.
 
-Counts cover all training texts.  The feature weights, of which there are a
-fixed number, are fitted on a bounded sample of texts: in each round, tasks
-improve the current weights on their own texts, and the changes are averaged.
+Counts and feature weights learn from all training texts.  There are as many
+rounds as parts of the texts: in each, tasks improve the current weights on
+their own texts of one part, and the changes of a weight are averaged by how
+often each task saw its feature.
 
 A count can be needed for any word of the corpus, and there may be too many
 for memory.  The most frequent words, which make up most of any text, are sent
@@ -26,15 +27,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import new_folder, numbered, stored
+from .tables import numbered, stored
 from .words import Words, hash_spans, mix, word_blocks
 
 #: Classes: the end of a text, frequent words, and words that begin alike.
 CLASSES, OWN_CLASS = 64, 31
 #: Rows of the weight table that each kind of feature is hashed to.
 ROWS = 2048
-#: Texts on which the weights are fitted, at most, in so many rounds by so many tasks.
-SAMPLE, ROUNDS, TRAINERS = 12_000, 4, 6
+#: Rounds in which the weights are fitted, each on its own part of the texts.
+ROUNDS = 4
+#: Words that a task learns from in a round, at least, as each sends all weights; and words between two steps.
+TASK_WORDS, STEP_WORDS = 1_000_000, 1024
+#: Rows of the weight table that are averaged together.
+BLOCK = 512
 #: Words whose counts every task holds (16 bytes each).
 FREQUENT = 1 << 17
 
@@ -99,46 +104,57 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.first("shared").alias("shared"), F.sum("n").alias("n"))
 
 
-def fit_weights(docs: DataFrame, model: Model, rate: float = 0.5) -> np.ndarray:
-    """Weights after ``ROUNDS`` rounds over a sample of the texts."""
+def fit_weights(docs: DataFrame, model: Model, words: int, rate: float = 0.5) -> np.ndarray:
+    """Weights after each text of ``docs``, which hold so many ``words``, was learnt from in one of the rounds."""
     spark = docs.sparkSession
-    share = min(1.0, SAMPLE / max(1, docs.count()))
-    drawn = docs.select(F.xxhash64("row").alias("draw"), "text").filter(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20)).limit(2 * SAMPLE)
-    folder = new_folder(spark, "language-model-sample")
-    drawn.withColumn("round", F.pmod(F.xxhash64("draw"), F.lit(ROUNDS))).repartition(TRAINERS).write.partitionBy("round").parquet(folder)
-    sample = spark.read.schema("draw long, text string, round long").parquet(folder)
     weights = model.weights
+    tasks = max(1, -(-words // (ROUNDS * TASK_WORDS)))
     for turn in range(ROUNDS):
         shared = spark.sparkContext.broadcast(replace(model, weights=weights))
 
         def improve(batches: Iterator[pa.RecordBatch], step: float = rate / (1 + turn)) -> Iterator[pa.RecordBatch]:
             own = replace(shared.value, weights=shared.value.weights.copy())
-            seen = 0
+            seen, steps = np.zeros(len(own.weights), np.int64), 0
             for batch in batches:
                 for w in word_blocks(batch.column(0), True):
                     _, kind, rows, _ = own.tokens(w)
-                    seen += len(kind)
-                    for k in range(0, len(kind), 1024):
-                        gradient_step(own, rows[k : k + 1024], kind[k : k + 1024], step)
-            change = (own.weights - shared.value.weights).astype("<f4").tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([change], pa.binary())], ["seen", "change"])
-
-        # As many rows as tasks, each of the weights' fixed size.
-        changes = sample.filter(F.col("round") == turn).select("text").coalesce(TRAINERS).mapInArrow(improve, "seen long, change binary").collect()
-        total = sum(r["seen"] for r in changes)
-        if total:
-            weights = weights + sum(np.frombuffer(r["change"], "<f4").reshape(weights.shape) * np.float32(r["seen"] / total) for r in changes)
+                    for k in range(0, len(kind), STEP_WORDS):
+                        gradient_step(own, rows[k : k + STEP_WORDS], kind[k : k + STEP_WORDS], step, steps % rows.shape[1], seen)
+                        steps += 1
+            change = (own.weights - shared.value.weights) * seen[:, None]
+            blocks = [k for k in range(0, len(seen), BLOCK) if seen[k : k + BLOCK].any()]
+            sent = [pa.array([x[k : k + BLOCK].astype(t).tobytes() for k in blocks], pa.binary()) for x, t in ((seen, "<i8"), (change, "<f4"))]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), *sent], ["block", "seen", "change"])
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, list[np.ndarray]] = {}
+            for batch in batches:
+                for block, seen, change in zip(*(c.to_pylist() for c in batch.columns)):
+                    held = sums.setdefault(block, [np.zeros(BLOCK, np.int64), np.zeros((BLOCK, CLASSES))])
+                    held[0] += np.frombuffer(seen, "<i8")
+                    held[1] += np.frombuffer(change, "<f4").reshape(BLOCK, CLASSES)
+            means = [(change / np.maximum(seen, 1)[:, None]).astype("<f4").tobytes() for seen, change in sums.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(means, pa.binary())], ["block", "change"])
+
+        part = docs.filter(F.pmod(F.xxhash64("row"), F.lit(ROUNDS)) == turn).select("text").coalesce(tasks)
+        changes = part.mapInArrow(improve, "block long, seen binary, change binary").repartition("block").mapInArrow(add_up, "block long, change binary")
+        weights = weights.copy()
+        for r in changes.collect():  # the weight table, whose size is fixed
+            weights[r["block"] : r["block"] + BLOCK] += np.frombuffer(r["change"], "<f4").reshape(BLOCK, CLASSES)
     return weights
 
 
-def gradient_step(model: Model, rows: np.ndarray, kind: np.ndarray, step: float) -> None:
-    """Move the weights of the features that occur along the likelihood's gradient, each by its mean."""
+def gradient_step(model: Model, rows: np.ndarray, kind: np.ndarray, step: float, feature: int, seen: np.ndarray) -> None:
+    """Move the weights of one kind of feature along the likelihood's gradient, and count in ``seen`` how often each occurs.
+
+    The kinds take turns; moving all of them at once takes three times as long.
+    """
     gap = model.probabilities(rows)
     gap[np.arange(len(kind)), kind] -= 1
-    for k in range(rows.shape[1]):
-        order = np.argsort(rows[:, k], kind="stable")
-        at, first, n = np.unique(rows[order, k], return_index=True, return_counts=True)
-        model.weights[at] -= (step / np.sqrt(n))[:, None].astype(np.float32) * np.add.reduceat(gap[order], first, axis=0)
+    order = np.argsort(rows[:, feature], kind="stable")
+    at, first, n = np.unique(rows[order, feature], return_index=True, return_counts=True)
+    model.weights[at] -= (step / np.sqrt(n))[:, None].astype(np.float32) * np.add.reduceat(gap[order], first, axis=0)
+    seen[at] += n
 
 
 def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -174,7 +190,7 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_col
     least = int(n.min()) if len(n) else 0
     order = np.argsort(word)
     model = Model(np.sort(word[own]), np.zeros((4 * ROWS, CLASSES), np.float32))
-    model = replace(model, weights=fit_weights(training, model), frequent=word[order], counts=n[order], within=within)
+    model = replace(model, weights=fit_weights(training, model, total), frequent=word[order], counts=n[order], within=within)
     sent = spark.sparkContext.broadcast(model)
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
