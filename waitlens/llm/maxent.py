@@ -72,12 +72,13 @@ class Model:
         return hashes, kind, np.stack(rows, 1), bounds
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        out = self.weights[rows[:, 0]]
+        out = self.weights.take(rows[:, 0], 0)
+        more = np.empty_like(out)
         for k in range(1, rows.shape[1]):
-            out += self.weights[rows[:, k]]
+            out += self.weights.take(rows[:, k], 0, out=more, mode="clip")
         out -= out.max(1, keepdims=True)
         np.exp(out, out=out)
-        out /= out.sum(1, keepdims=True)
+        out *= (1 / (out @ np.ones(CLASSES, out.dtype)))[:, None]
         return out
 
 
