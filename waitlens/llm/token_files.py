@@ -29,6 +29,8 @@ from .words import word_blocks
 END_ID = 0
 #: Words whose ids a Python worker remembers; it looks up all others each time.
 REMEMBERED = 1_000_000
+#: Words, or texts, that the tokenizer gets at once; it takes some hundred bytes for each token.
+TOGETHER = 5_000
 
 FILE_SCHEMA = "part int, offset long, doc_id long, n_tokens int, ids array<int>"
 STRIPE_BYTES = 64 << 20
@@ -58,19 +60,12 @@ class Encoder:
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[k for token, k in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level BPE writes a space
         self.remembered = remembered
-        self.known: dict[int, int] = {}  # hash of a word -> its place in first and size
-        self.first, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-        self.full: tuple[int, int] | None = None
-
-    def forget(self) -> None:
-        """Keep the words learnt before the memory was full, among them most of the frequent ones."""
-        words, ids = self.full
-        for _ in range(len(self.known) - words):
-            self.known.popitem()
-        self.first, self.size, self.ids = self.first[:words], self.size[:words], self.ids[:ids]
+        # Hashes of the known words, ascending, and where the ids of each lie.
+        self.known, self.first, self.size, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def plain(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        few = (texts[k : k + TOGETHER] for k in range(0, len(texts), TOGETHER))
+        return [np.array(e.ids, np.int32) for some in few for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of whole texts, in which names of special tokens stand for these."""
@@ -84,44 +79,44 @@ class Encoder:
         """Places of names of special tokens."""
         return [m.start() for name in self.names for m in re.finditer(re.escape(name), raw)]
 
-    def learn(self, keys: list[int], words: list[str], spaced: np.ndarray) -> None:
-        """Encode new words: those after a space all in one text, which is cut again where tokens begin with one."""
-        alone = np.flatnonzero(~spaced).tolist()
-        ids = self.plain([words[k] for k in alone])
-        joined = self.plain([" " + " ".join(words[k] for k in np.flatnonzero(spaced).tolist())])[0] if spaced.any() else np.zeros(0, np.int32)
-        starts = np.flatnonzero(self.after_space[joined])
-        size = np.zeros(len(words), np.int64)
-        size[spaced] = np.diff(np.append(starts, len(joined)))
+    def learn(self, keys: np.ndarray, words: list[str], spaced: np.ndarray) -> None:
+        """Encode new words: those after a space many in one text, which is cut again where tokens begin with one."""
+        after, alone = np.flatnonzero(spaced), np.flatnonzero(~spaced)
+        size, found = np.zeros(len(words), np.int32), [self.ids]
+        for some in (after[k : k + TOGETHER] for k in range(0, len(after), TOGETHER)):
+            found += self.plain([" " + " ".join([words[k] for k in some.tolist()])])
+            size[some] = np.diff(np.append(np.flatnonzero(self.after_space[found[-1]]), len(found[-1])))
+        ids = self.plain([words[k] for k in alone.tolist()])
         size[alone] = list(map(len, ids))
-        order = np.concatenate([np.flatnonzero(spaced), np.array(alone, np.int64)])
+        order = np.concatenate([after, alone])
         first = np.zeros(len(words), np.int64)
         first[order] = len(self.ids) + np.cumsum(size[order]) - size[order]
-        self.known.update(zip(keys, range(len(self.first), len(self.first) + len(keys))))
-        self.first, self.size = np.append(self.first, first), np.append(self.size, size)
-        self.ids = np.concatenate([self.ids, joined, *ids])
+        at = np.searchsorted(self.known, keys)
+        self.known, self.first, self.size = np.insert(self.known, at, keys), np.insert(self.first, at, first), np.insert(self.size, at, size)
+        self.ids = np.concatenate([*found, *ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with its end, and how many each has."""
         out, sizes = [], []
-        for w in word_blocks(texts, False, _NOT_BLANK, 1 << 23):
-            if self.full:
-                self.forget()
+        for w in word_blocks(texts, False, _NOT_BLANK, 1 << 21):
             spaced = (w.starts > 0) & (w.data[w.starts - 1] == _BLANK)
             begins = w.text_starts
             spaced &= w.starts > begins[w.owner()]
             keys, first, same = np.unique(w.hashes * np.uint64(2) + spaced, return_index=True, return_inverse=True)
-            keys = keys.tolist()
-            new = [k for k, x in enumerate(keys) if x not in self.known]
-            if new:
-                if self.full is None and len(self.known) + len(new) > self.remembered:
-                    self.full = len(self.known), len(self.ids)
+            before = self.known, self.first, self.size, self.ids
+            place = np.searchsorted(self.known, keys)
+            new = np.searchsorted(self.known, keys, "right") == place
+            if new.any():
                 where = first[new]
                 data = w.data.tobytes()
-                self.learn([keys[k] for k in new], [data[a:b].decode() for a, b in zip(w.starts[where].tolist(), w.ends[where].tolist())], spaced[where])
-            place = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[same]
+                self.learn(keys[new], [data[a:b].decode() for a, b in zip(w.starts[where].tolist(), w.ends[where].tolist())], spaced[where])
+                place += np.cumsum(new) - new
+            place = place[same]
             n = self.size[place]
             total = np.append(0, np.cumsum(n))
             ids = self.ids[np.repeat(self.first[place] - total[:-1], n) + np.arange(total[-1])]
+            if len(self.known) > self.remembered:  # the words learnt first include most of the frequent ones
+                self.known, self.first, self.size, self.ids = before
             ends = total[w.bounds[1:]]
             raw = w.data[: begins[-1]]
             double = amid_space(raw)
