@@ -47,6 +47,17 @@ def half_away_div(num: Column | str | int, den: Column | str | int) -> Column:
     return F.when(d != 0, F.when(neg, -q).otherwise(q))
 
 
+def half_away_div_long(num: Column | str | int, den: Column | str | int) -> Column:
+    """:func:`half_away_div` for bigints, without decimals.
+
+    Meant for rows at the grain of facilities, where decimals cost more than
+    all else.  Fails when twice the numerator is beyond a bigint.
+    """
+    n, d = _c(num), _c(den)
+    half = F.when((n < 0) == (d < 0), d).otherwise(-d)
+    return F.when(d != 0, F.call_function("div", n * 2 + half, d * 2))
+
+
 def ratio_rounded(num: Column | str | int, den: Column | str | int, decimals: int) -> Column:
     """round(num / den, decimals) half away from zero, exact, as double."""
     scale = 10**decimals

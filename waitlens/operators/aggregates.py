@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import tenths
-from ..functions.rounding import DEC, half_away_div
+from ..functions.rounding import DEC, half_away_div, half_away_div_long
 from ..schema import PERIOD
 from .filters import scorable_rows
 
@@ -56,9 +56,14 @@ def with_weighted_means(df: DataFrame, p50: str = "_p50_t", p90: str = "_p90_t")
 
 
 def weighted_percentiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Totals and weighted P50/P90 (tenths) per group of ``keys``."""
-    agg = rows.groupBy(*keys).agg(*totals(), *weighted_sums())
-    return with_weighted_means(agg)
+    """Totals and weighted P50/P90 (tenths) per group of ``keys``.
+
+    There may be nearly as many groups as rows, so the sums are bigints.
+    """
+    num = {c: F.sum(tenths(f"percentile_comp_{c}th") * F.col("completed")).alias(f"_num{c}") for c in ("50", "90")}
+    agg = rows.groupBy(*keys).agg(*totals(), *num.values())
+    means = {f"_p{c}_t": half_away_div_long(f"_num{c}", "total_completed") for c in num}
+    return agg.withColumns(means).drop("_num50", "_num90")
 
 
 def annual_totals(df: DataFrame) -> DataFrame:
