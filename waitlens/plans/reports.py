@@ -496,31 +496,24 @@ def persistent_outliers(outliers: DataFrame) -> DataFrame:
     flagged in the same direction.
 
     Runs are found with a window per hospital-procedure (one row per quarter)
-    using the gaps-and-islands difference of two row numbers.
+    using the gaps-and-islands difference of two row numbers.  All figures come
+    from these runs, so the outliers are computed and shuffled once.
     """
     keys = ["hospital_name", "health_authority", "procedure_group"]
     scored = outliers.filter(F.col("z_score_p50").isNotNull()).select(*keys, "period_sort_key", "outlier_direction")
     by_time = Window.partitionBy(*keys).orderBy("period_sort_key")
     by_dir = Window.partitionBy(*keys, "outlier_direction").orderBy("period_sort_key")
     runs = scored.withColumn("_island", F.row_number().over(by_time) - F.row_number().over(by_dir))
-    run_len = (
-        runs.filter(F.col("outlier_direction") != "within_range")
-        .groupBy(*keys, "outlier_direction", "_island")
-        .agg(F.count(F.lit(1)).alias("_len"))
-        .groupBy(*keys)
-        .agg(F.max("_len").alias("longest_flagged_run"))
-    )
-    totals = scored.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("scored_quarters"),
-        F.count_if(F.col("outlier_direction") == "high").alias("high_quarters"),
-        F.count_if(F.col("outlier_direction") == "low").alias("low_quarters"),
-    )
-    return totals.join(run_len, keys, "left").select(
-        *keys,
-        "scored_quarters",
-        "high_quarters",
-        "low_quarters",
-        F.coalesce(F.col("longest_flagged_run"), F.lit(0)).cast("long").alias("longest_flagged_run"),
+    lengths = runs.groupBy(*keys, "outlier_direction", "_island").agg(F.count(F.lit(1)).alias("_len"))
+
+    def flagged(direction: Column) -> Column:
+        return F.when(direction, F.col("_len")).otherwise(0)
+
+    return lengths.groupBy(*keys).agg(
+        F.sum("_len").alias("scored_quarters"),
+        F.sum(flagged(F.col("outlier_direction") == "high")).alias("high_quarters"),
+        F.sum(flagged(F.col("outlier_direction") == "low")).alias("low_quarters"),
+        F.max(flagged(F.col("outlier_direction") != "within_range")).alias("longest_flagged_run"),
     )
 
 
