@@ -315,15 +315,15 @@ def late_reported_rows(prior: DataFrame, new: DataFrame) -> DataFrame:
     )
     hospitals = prior.select("health_authority", "hospital_name").distinct().withColumn("_hospital", F.lit(True))
     procedures = prior.select("procedure_group").distinct().withColumn("_procedure", F.lit(True))
-    covered = per_key.filter((F.col("_n") > 0) & (F.col("period_sort_key") <= prior.agg(F.max("period_sort_key")).scalar()))
-    rows = covered.join(hospitals, ["health_authority", "hospital_name"], "left").join(procedures, "procedure_group", "left")
+    rows = per_key.join(hospitals, ["health_authority", "hospital_name"], "left").join(procedures, "procedure_group", "left")
     labels_known = F.col("_hospital").isNotNull() & F.col("_procedure").isNotNull()
     late = ~F.col("_known") & labels_known
 
     def total(condition: Column, value: str | Column = "_n") -> Column:
         return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value).otherwise(0))
 
-    return rows.groupBy("period_sort_key").agg(
+    quarters = rows.groupBy("period_sort_key").agg(
+        F.max("_known").alias("_covered"),
         F.sum("_n").alias("new_rows"),
         total(late).alias("late_rows"),
         total(~F.col("_known") & ~labels_known).alias("new_label_rows"),
@@ -331,6 +331,9 @@ def late_reported_rows(prior: DataFrame, new: DataFrame) -> DataFrame:
         F.sum("_same").alias("unchanged_rows"),
         F.sum(F.when(late, F.col("_waiting"))).alias("late_waiting"),
     )
+    # One row a quarter is left, which is where the prior release's last quarter is cheap to find.
+    last = F.max(F.when(F.col("_covered"), F.col("period_sort_key"))).over(Window.partitionBy())
+    return quarters.withColumn("_last", last).filter("new_rows > 0 and period_sort_key <= _last").drop("_covered", "_last")
 
 
 # ---------------------------------------------------------------------------
