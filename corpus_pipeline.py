@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from waitlens.llm import credentials, decontaminate, language, near_copies, packing
 from waitlens.llm.queries import tokenizer_path
-from waitlens.llm.tables import new_folder
+from waitlens.llm.tables import new_folder, with_listed
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     groups = near_copies.group_near_copies(docs)
     copies = groups.filter("row != first_row").select("row")
     numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
-    return numbered.join(copies, "row", "left_anti").select("doc.*")
+    return with_listed(numbered, copies).filter("not listed").select("doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,13 +6,34 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from waitlens.llm.tables import new_folder
+from waitlens.llm.tables import new_folder, with_listed
 
-pytestmark = pytest.mark.skipif(not os.path.exists(os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")), reason="no tokenizer files")
+needs_tokenizer = pytest.mark.skipif(not os.path.exists(os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")), reason="no tokenizer files")
 
 
+def test_copies_are_left_out_without_a_shuffle_of_the_texts(spark):
+    rows = [(k, f"the made up text number {k // 2} of the test", "a1", None, 1) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "")
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    assert left.count() == 20
+
+
+def test_rows_of_a_list_are_told_from_others(spark):
+    wanted = {0, 1, 63, 64, 127, 128, 5000, (7 << 33) + 63, (7 << 33) + 64}
+    rows = sorted(wanted | {2, 62, 65, 129, 4999, 7 << 33, (8 << 33) + 63})
+    df = spark.createDataFrame([(k, str(k)) for k in rows], "row long, text string")
+    repeated = spark.createDataFrame([(k,) for k in wanted] * 2, "row long")
+    found = with_listed(df, repeated)
+    assert found.columns == ["row", "text", "listed"] and found.count() == len(rows)
+    assert {r["row"] for r in found.filter(F.col("listed")).collect()} == wanted
+
+
+@needs_tokenizer
 def test_each_stage_takes_what_it_should_and_no_more(spark):
     draw = random.Random(2)
     words = {lang: ["".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(300)] for lang, letters in (("a1", "abcdefg"), ("b2", "qrstuvw"))}

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .graph import components
-from .tables import numbered, stored
+from .tables import numbered, stored, with_listed
 from .words import Words, mix, windows, word_blocks
 
 SHINGLE = 5
@@ -376,8 +376,9 @@ def candidate_pairs(rows: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataF
 def compare(blocks: DataFrame, rows: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect the documents of each block (``component``, ``one``, ``two``)."""
     block = ["component", "one", "two"]
+    candidates = with_listed(rows.select("row", "text"), blocks).filter("listed").drop("listed")
     # The candidates grow with the corpus, so they are never broadcast.
-    texts = blocks.hint("merge").join(rows.select("row", "text"), "row").repartition(*block).sortWithinPartitions(*block)
+    texts = blocks.hint("merge").join(candidates, "row").repartition(*block).sortWithinPartitions(*block)
     return stored(texts.mapInArrow(_links, "a long, b long"), "links")
 
 
