@@ -63,3 +63,12 @@ def test_a_fact_that_returns_has_two_versions(spark):
         versions = part if versions is None else versions.union(part)
     got = {(r["waiting"], r["valid_from"], r["valid_to"]) for r in C.fact_version_history(versions, days).collect()}
     assert got == {(None, days[0], days[1]), (None, days[2], None), (5, days[0], days[2])}
+
+
+def test_history_of_very_many_releases_is_kept_as_bits(spark):
+    held, days = [0, 1, 62, 63, 64, 129], [datetime(2000 + k // 12, k % 12 + 1, 1) for k in range(130)]
+    rows = fact_rows(spark, [{"waiting": 7}]).select(*C.NATURAL_KEY, *C.MEASURES)
+    versions = rows.crossJoin(spark.createDataFrame([(k,) for k in held * 2], "release int"))
+    found = C.fact_version_history(versions, days)
+    assert "collect_set" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r)[-2:] for r in found.collect()} == {(days[0], days[2]), (days[62], days[65]), (days[129], None)}

@@ -21,7 +21,12 @@ def fact_version_history(versions: DataFrame, published: Sequence[datetime]) ->
     ``published`` (oldest first) as ``release``.  A fact that vanishes and
     returns has a row for each time.
     """
-    facts = versions.groupBy(*NATURAL_KEY, *MEASURES).agg(F.collect_set("release").alias("_in"))  # at most one a release
+    # The releases that hold a fact are bits, which take less memory and fewer spills than a set of them.
+    words = range(-(-len(published) // 64))
+    bit = "shiftleft(1L, cast(release % 64 as int))"
+    held = versions.groupBy(*NATURAL_KEY, *MEASURES).agg(*[F.expr(f"bit_or(if(release div 64 = {k}, {bit}, 0L))").alias(f"_word{k}") for k in words])
+    holds = lambda r: F.getbit(F.get(F.array(*[f"_word{k}" for k in words]), F.floor(r / 64).cast("int")), r % 64) == 1
+    facts = held.withColumn("_in", F.filter(F.array(*map(F.lit, range(len(published)))), holds))
     runs = facts.withColumns(
         {
             "_first": F.array_sort(F.filter("_in", lambda r: ~F.array_contains("_in", r - 1))),
