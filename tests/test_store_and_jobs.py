@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from waitlens.plans import jobs as JB
 from waitlens.schema import FACT_SCHEMA
+from waitlens.sources import csv_files
 from waitlens.sources.csv_files import CsvExport
 from waitlens.sources.store import SnapshotTable
 
@@ -126,6 +127,14 @@ def test_unchanged_period_keeps_its_files(spark, root):
     assert after[(2019, 1)] == before[(2019, 1)] and after[(2019, 2)] != before[(2019, 2)]
 
 
+def test_csv_export_divides_long_files(spark, root, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 10, raising=False)
+    fact = fact_rows(spark, [{"waiting": k} for k in range(35)]).coalesce(1)
+    back = JB.csv_round_trip(spark, fact, CsvExport(spark, f"{root}/csv"))
+    assert len(back.inputFiles()) == 4
+    assert sorted(r["waiting"] for r in back.collect()) == list(range(35))
+
+
 def test_csv_round_trip_keeps_every_value(spark, root):
     # Names made up for the test, with the characters a CSV export must survive.
     odd = [
